@@ -35,12 +35,16 @@ MAX_GLOBAL_BUCKETS = 1 << 16
 class Running:
     """One running aggregate: ``kind`` is sum, count, max, min or last.
 
-    ``last`` is the last non-NULL value in scan order.
+    ``last`` is the last non-NULL value in scan order. ``current`` overrides
+    the call's ``include_current`` for this column. With ``whole_key`` the
+    aggregate covers every row of the key instead of a prefix.
     """
 
     name: str
     kind: str
     value: Column | str | None = None
+    current: bool | None = None
+    whole_key: bool = False
 
     def col(self) -> Column:
         if self.value is None:
@@ -131,22 +135,26 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     d = df.withColumn(BUCKET, bucket)
     summary = d.groupBy(*keys, BUCKET).agg(
         *[_bucket_summary(s, order).alias(f"_sum_{s.name}") for s in specs])
-    before = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(BUCKET) \
-        .rowsBetween(Window.unboundedPreceding, -1)
+    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    before = by_key.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carry = summary.select(
         *keys, BUCKET,
-        *[_carry(s.kind, F.col(f"_sum_{s.name}"), before).alias(f"_carry_{s.name}")
-          for s in specs])
+        *[_carry(s.kind, F.col(f"_sum_{s.name}"), whole if s.whole_key else before)
+          .alias(f"_carry_{s.name}") for s in specs])
     if broadcast_carry:
         carry = F.broadcast(carry)
     joined = d.join(carry, on=[*keys, BUCKET], how="left")
-    frame_end = 0 if include_current else -1
-    local = Window.partitionBy(*keys, BUCKET).orderBy(*order) \
-        .rowsBetween(Window.unboundedPreceding, frame_end)
+    local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     out = joined
     for s in specs:
+        if s.whole_key:
+            out = out.withColumn(s.name, F.col(f"_carry_{s.name}"))
+            continue
+        current = include_current if s.current is None else s.current
+        frame = local.rowsBetween(Window.unboundedPreceding, 0 if current else -1)
         out = out.withColumn(s.name, _combine(s.kind, F.col(f"_carry_{s.name}"),
-                                              _in_bucket(s, local)))
+                                              _in_bucket(s, frame)))
     return out.drop(BUCKET, *[f"_carry_{s.name}" for s in specs])
 
 
