@@ -51,7 +51,8 @@ def assert_same(df, sql: str, tables_dir: str, columns: list[str] | None = None)
         assert df.columns == columns, df.columns
     got = normalise(spark_rows(df))
     con = duck(tables_dir)
-    want = normalise(con.execute(f"SELECT {', '.join(df.columns)} FROM ({sql})").fetchall())
+    cols = ', '.join(f'"{c}"' for c in df.columns)
+    want = normalise(con.execute(f"SELECT {cols} FROM ({sql})").fetchall())
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
