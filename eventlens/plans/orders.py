@@ -193,3 +193,18 @@ DEDUP_SQL = """
 SELECT min(seq) AS seq, order_id, status, event_id, ts_ms
 FROM order_events GROUP BY order_id, status, event_id, ts_ms
 """
+
+
+def order_pay_outcomes_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The 15 s alert run as a stream over ``order_events``: late rows dropped,
+    success and timeout outputs written per micro-batch under the checkpoint
+    folder, open creates flushed as timeouts at end of input."""
+    from eventlens.session import scratch_path
+    from eventlens.sources.tables import stream_table
+    from eventlens.streaming.orders import OrderAlertStream
+
+    root = scratch_path(spark, "order-alert")
+    job = OrderAlertStream(spark, root, STREAM_PAY_WITHIN_MS)
+    job.start(stream_table(spark, tables, "order_events"), os.path.join(root, "checkpoint")).awaitTermination()
+    job.flush()
+    return job.results()
