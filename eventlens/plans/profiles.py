@@ -74,3 +74,9 @@ NAME_HASH_SQL = f"""
 SELECT userid AS field, arg_max(name, msg_offset) AS value, max(msg_offset) AS msg_offset
 FROM ({CONFORMED_SQL}) WHERE userid IS NOT NULL AND name IS NOT NULL GROUP BY userid
 """
+
+
+def write_profile_names(spark: SparkSession, tables: str, client_factory, hash_name: str = NAME_HASH) -> None:
+    """HSET every user's last name into the named hash of the key-value store."""
+    from eventlens.sinks.kv import write_hash
+    write_hash(profile_name_hash(spark, tables), hash_name, "field", "value", client_factory)
