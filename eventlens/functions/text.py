@@ -5,6 +5,7 @@ All are built-in Column expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +60,34 @@ def scaled_hash_code(c, factor: float = 1.2) -> Column:
     return clamped.cast("int")
 
 
+def jvm_string_hash(s: str) -> int:
+    """Python form of the JVM's ``String.hashCode`` over UTF-16 code units."""
+    h = 0
+    data = s.encode("utf-16-be", "surrogatepass")
+    for i in range(0, len(data), 2):
+        h = (31 * h + ((data[i] << 8) | data[i + 1])) & 0xFFFFFFFF
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
+def scaled_hash_code_vectorized(c, factor: float = 1.2) -> Column:
+    """Same values as ``scaled_hash_code``, computed per Arrow batch in pandas.
+
+    The column expression folds over characters with an interpreted lambda;
+    ids repeat heavily, so hashing each distinct value of a batch once is
+    much cheaper."""
+
+    @F.pandas_udf("int")
+    def _hash(s: pd.Series) -> pd.Series:
+        uniq = s.dropna().unique()
+        table = {}
+        for u in uniq:
+            v = jvm_string_hash(u) * factor
+            table[u] = int(max(min(v, float(INT_MAX)), float(INT_MIN)))
+        return s.map(table).astype("Int32")
+
+    return _hash(_col(c))
+
+
 def bigint_or_null(c) -> Column:
     """Text of an optional '-' and digits as BIGINT; anything else NULL."""
     c = _col(c)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventlens.operators.scan import Running, running_aggregates
+from eventlens.operators.scan import BUCKET, Running, running_aggregates
 
 # Rank 2 of a one-row group: the smallest 64-bit integer, as a double.
 MIN_LONG_AS_DOUBLE = -9223372036854775808.0
@@ -75,54 +75,65 @@ def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
             .select(*keys, "step", F.col("_e.is_add").alias("is_add"), F.col(f"_e.{out}").alias(out)))
 
 
-def with_copy_number(df: DataFrame, cols: Sequence[str], out: str = "_copy") -> DataFrame:
-    """Number the identical copies of each row 1..m, deterministically.
-
-    Identical rows are counted by a hash aggregate (combined map-side, so a
-    large group of copies costs one row per partition) and re-expanded, which
-    gives every row a unique (cols, copy) identity for ordered scans.
-    """
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    return counted.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m"))).alias(out))
-
-
 def running_top2(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                  bucket: Column, pad: float = MIN_LONG_AS_DOUBLE) -> DataFrame:
-    """Add ``_k`` (step), ``_n`` (steps of the key), ``top1`` and ``top2``: the
-    two largest values among rows 1..k, ``top2`` = ``pad`` at step 1.
-
-    A row is a record when its value exceeds the maximum before it. The
-    largest value is the last record's; the second largest is the greater of
-    the maximum before that record and the largest value since it. Three
-    scans, each split by ``bucket``; ``order`` must be unique within a key.
+    """Add ``_k`` (step), ``_n`` (steps of the key), ``top1`` and ``top2``:
+    the two largest values among rows 1..k in ``order``, ``top2`` = ``pad``
+    at step 1.
+
+    Fed values v_1, v_2, ... with running maximum M, the values that are not
+    the maximum after step j are c_2..c_j with c_j = min(v_j, M_{j-1}) (a new
+    maximum demotes the old one, any other value stays below). So the second
+    largest of a prefix is the running maximum of c. Per key the rows are cut
+    by ``bucket``: the top two of all earlier buckets come from a small table
+    of each bucket's two largest values (limited per partition before the
+    shuffle), and one shuffle on (key, bucket) finishes every row. Rows that
+    tie in ``order`` must be identical, as exact copies are.
     """
+    keys = list(keys)
     v = F.col(value)
-    s1 = running_aggregates(df, keys, order, bucket, [
-        Running("_max_before", "max", value, current=False)])
-    rec = F.col("_max_before").isNull() | (v > F.col("_max_before"))
-    s1 = s1.withColumn("_rec", rec)
-    s2 = running_aggregates(s1, keys, order, bucket, [
-        Running("_k", "count"),
-        Running("_n", "count", whole_key=True),
-        Running("_seg", "sum", F.col("_rec").cast("long")),
-        Running("top1", "last", F.when(F.col("_rec"), v)),
-        Running("_seg_prev", "last",
-                F.when(F.col("_rec"), F.coalesce(F.col("_max_before"), F.lit(pad)))),
-    ])
-    s3 = running_aggregates(s2, [*keys, "_seg"], order, bucket, [
-        Running("_tail", "max", F.when(~F.col("_rec"), v))])
-    return (s3.withColumn("top2", F.greatest(F.col("_seg_prev"), F.col("_tail")))
-            .drop("_max_before", "_rec", "_seg", "_seg_prev", "_tail"))
+    d = df.withColumn(BUCKET, bucket)
+
+    best = Window.partitionBy(*keys, BUCKET).orderBy(v.desc())
+    tops = d.select(*keys, BUCKET, value).withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= 2)
+    in_order = Window.partitionBy(*keys).orderBy(BUCKET, v.desc())
+    earlier_rows = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.withColumn("_mb", F.max(v).over(earlier_rows))
+    tops = tops.withColumn("_c", F.when(F.col("_mb").isNotNull(), F.least(v, F.col("_mb"))))
+    earlier_buckets = Window.partitionBy(*keys).orderBy(BUCKET).rangeBetween(Window.unboundedPreceding, -1)
+    carry_top = (tops.select(*keys, BUCKET, F.max(v).over(earlier_buckets).alias("_c1"),
+                             F.max("_c").over(earlier_buckets).alias("_c2"))
+                 .groupBy(*keys, BUCKET).agg(F.max("_c1").alias("_c1"), F.max("_c2").alias("_c2")))
+    by_key = Window.partitionBy(*keys)
+    carry_n = (d.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_bn"))
+               .select(*keys, BUCKET,
+                       F.coalesce(F.sum("_bn").over(by_key.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
+                                  F.lit(0)).alias("_before"),
+                       F.sum("_bn").over(by_key).alias("_n")))
+    carry = carry_n.join(carry_top, on=[*keys, BUCKET], how="left")
+
+    local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    upto = local.rowsBetween(Window.unboundedPreceding, 0)
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    out = (d.join(carry, on=[*keys, BUCKET], how="left")
+           .withColumn("_k", F.col("_before") + F.row_number().over(local))
+           .withColumn("_l1", F.max(v).over(upto))
+           .withColumn("_lmb", F.max(v).over(before)))
+    out = (out.withColumn("_lc", F.when(F.col("_lmb").isNotNull(), F.least(v, F.col("_lmb"))))
+           .withColumn("_l2", F.max("_lc").over(upto)))
+    top2 = F.greatest(F.col("_c2"), F.when(F.col("_c1").isNotNull(), F.least(F.col("_c1"), F.col("_l1"))),
+                      F.col("_l2"))
+    return (out.withColumn("top1", F.greatest(F.col("_c1"), F.col("_l1")))
+            .withColumn("top2", F.coalesce(top2, F.lit(pad)))
+            .drop(BUCKET, "_before", "_c1", "_c2", "_l1", "_lmb", "_lc", "_l2"))
 
 
 def top2_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                    bucket: Column, pad: float = MIN_LONG_AS_DOUBLE) -> DataFrame:
     """Retract changelog of the top two per key: step 1 adds its pair; every
-    later step retracts the previous pair and adds the new one. Rows equal
-    in ``keys``, ``order`` and ``value`` are interchangeable copies."""
-    identity = list(dict.fromkeys([*keys, *order, value]))
-    rows = with_copy_number(df.where(F.col(value).isNotNull()), identity)
-    t = running_top2(rows, keys, [*order, "_copy"], value, bucket, pad)
+    later step retracts the previous pair and adds the new one."""
+    rows = df.where(F.col(value).isNotNull())
+    t = running_top2(rows, keys, order, value, bucket, pad)
     k = F.col("_k")
 
     def emit(step, is_add, rank, on):

@@ -33,9 +33,10 @@ MAX_GLOBAL_BUCKETS = 1 << 16
 
 @dataclass(frozen=True)
 class Running:
-    """One running aggregate: ``kind`` is sum, count, max, min or last.
+    """One running aggregate: ``kind`` is sum, count, max, min, last or next.
 
-    ``last`` is the last non-NULL value in scan order. ``current`` overrides
+    ``last`` is the last non-NULL value in scan order; ``next`` is the value
+    of the following row of the key (NULL for its last row). ``current`` overrides
     the call's ``include_current`` for this column. With ``whole_key`` the
     aggregate covers every row of the key instead of a prefix.
     """
@@ -68,10 +69,14 @@ def _bucket_summary(spec: Running, order: Sequence[str]) -> Column:
         return F.min(v)
     if spec.kind == "last":
         return F.max_by(v, F.when(v.isNotNull(), _order_struct(order)))
+    if spec.kind == "next":
+        return F.min_by(v, _order_struct(order))
     raise ValueError(f"unknown running aggregate {spec.kind}")
 
 
-def _carry(kind: str, c: Column, w) -> Column:
+def _carry(kind: str, c: Column, w, following=None) -> Column:
+    if kind == "next":
+        return F.lead(c).over(following)
     if kind in ("sum", "count"):
         return F.sum(c).over(w)
     if kind == "max":
@@ -83,6 +88,8 @@ def _carry(kind: str, c: Column, w) -> Column:
 
 def _in_bucket(spec: Running, w) -> Column:
     v = spec.col()
+    if spec.kind == "next":
+        return F.lead(v).over(w)
     if spec.kind == "sum":
         return F.sum(v).over(w)
     if spec.kind == "count":
@@ -95,6 +102,8 @@ def _in_bucket(spec: Running, w) -> Column:
 
 
 def _combine(kind: str, carry: Column, local: Column) -> Column:
+    if kind in ("next", "last"):
+        return F.coalesce(local, carry)
     if kind in ("sum", "count"):
         return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
     if kind == "max":
@@ -104,13 +113,21 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.coalesce(local, carry)
 
 
+def offset_span(df: DataFrame, order_col: str) -> tuple[int | None, int | None]:
+    """(min, max) of one column: a scan of that column alone."""
+    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
 def global_bucket_width(df: DataFrame, order_col: str,
                         max_buckets: int = MAX_GLOBAL_BUCKETS,
-                        min_width: int = 1024) -> tuple[int, int]:
+                        min_width: int = 1024,
+                        span: tuple[int | None, int | None] | None = None) -> tuple[int, int]:
     """(origin, width) so that ``(order_col - origin) div width`` has at most
-    ``max_buckets`` values. Costs one small aggregate over ``order_col``."""
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
+    ``max_buckets`` values. ``span`` is the (min, max) of the column when
+    known, for instance from the raw table before parsing; otherwise one
+    small aggregate over ``order_col`` finds it."""
+    lo, hi = span if span is not None else offset_span(df, order_col)
     if lo is None:
         return 0, min_width
     span = int(hi) - int(lo) + 1
@@ -138,9 +155,10 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
     before = by_key.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    following = by_key.orderBy(BUCKET)
     carry = summary.select(
         *keys, BUCKET,
-        *[_carry(s.kind, F.col(f"_sum_{s.name}"), whole if s.whole_key else before)
+        *[_carry(s.kind, F.col(f"_sum_{s.name}"), whole if s.whole_key else before, following)
           .alias(f"_carry_{s.name}") for s in specs])
     if broadcast_carry:
         carry = F.broadcast(carry)
@@ -152,7 +170,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             out = out.withColumn(s.name, F.col(f"_carry_{s.name}"))
             continue
         current = include_current if s.current is None else s.current
-        frame = local.rowsBetween(Window.unboundedPreceding, 0 if current else -1)
+        frame = local if s.kind == "next" else local.rowsBetween(Window.unboundedPreceding, 0 if current else -1)
         out = out.withColumn(s.name, _combine(s.kind, F.col(f"_carry_{s.name}"),
                                               _in_bucket(s, frame)))
     return out.drop(BUCKET, *[f"_carry_{s.name}" for s in specs])
@@ -162,29 +180,20 @@ def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              bucket: Column, fields: Sequence[str], out: str = "next") -> DataFrame:
     """Add struct column ``out`` holding ``fields`` of the following row in
     ``order`` within the same key, NULL for the last row of a key."""
-    keys = list(keys)
-    order = list(order)
-    d = df.withColumn(BUCKET, bucket)
     row = F.struct(*[F.col(f) for f in fields])
-    firsts = d.groupBy(*keys, BUCKET).agg(
-        F.min_by(row, _order_struct(order)).alias("_first"))
-    following = Window.partitionBy(*keys).orderBy(BUCKET)
-    nxt = firsts.select(*keys, BUCKET, F.lead("_first").over(following).alias("_next_bucket"))
-    joined = d.join(nxt, on=[*keys, BUCKET], how="left")
-    local = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    return (joined.withColumn(out, F.coalesce(F.lead(row).over(local), F.col("_next_bucket")))
-            .drop(BUCKET, "_next_bucket"))
+    return running_aggregates(df, keys, order, bucket, [Running(out, "next", row)])
 
 
 def global_running(df: DataFrame, order_col: str, specs: Sequence[Running],
                    include_current: bool = True,
-                   max_buckets: int = MAX_GLOBAL_BUCKETS) -> DataFrame:
+                   max_buckets: int = MAX_GLOBAL_BUCKETS,
+                   span: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Running aggregates over all rows in ``order_col`` order (unique offsets).
 
     Offsets are cut into at most ``max_buckets`` ranges, so the carry table is
     bounded and is broadcast; each range is scanned by its own task.
     """
-    origin, width = global_bucket_width(df, order_col, max_buckets)
+    origin, width = global_bucket_width(df, order_col, max_buckets, span=span)
     bucket = F.floor((F.col(order_col) - F.lit(origin)) / F.lit(width)).cast("long")
     return running_aggregates(df, [], [order_col], bucket, specs,
                               include_current=include_current, broadcast_carry=True)

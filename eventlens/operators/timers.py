@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.scan import Running, next_row, running_aggregates
+from eventlens.operators.scan import Running, running_aggregates
 
 HOUR_MS = 3_600_000
 
@@ -19,23 +19,18 @@ def _time_bucket(col: str, bucket_ms: int):
     return F.floor(F.col(col) / F.lit(bucket_ms)).cast("long")
 
 
-def next_distinct_time(df: DataFrame, key: str, time_ms: str, bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Add ``_next_time``: the next greater time of the same key (NULL if none)."""
-    return next_row(df, [key], [time_ms], _time_bucket(time_ms, bucket_ms), [time_ms], out="_nx") \
-        .withColumn("_next_time", F.col("_nx").getField(time_ms)).drop("_nx")
-
-
 def inactivity_count(df: DataFrame, key: str, time_ms: str, gap_ms: int,
                      bucket_ms: int = HOUR_MS) -> DataFrame:
     """Emit (key, emit_ms, row_count) whenever a key stays silent for
     ``gap_ms`` after a row; a gap of exactly ``gap_ms`` does not emit. The
     last group of each key emits too, as when input ends and timers fire."""
     per_time = df.groupBy(key, time_ms).agg(F.count(F.lit(1)).alias("_c"))
-    counted = running_aggregates(per_time, [key], [time_ms], _time_bucket(time_ms, bucket_ms),
-                                 [Running("row_count", "sum", "_c")])
-    nxt = next_distinct_time(counted, key, time_ms, bucket_ms)
-    quiet = F.col("_next_time").isNull() | (F.col("_next_time") > F.col(time_ms) + F.lit(gap_ms))
-    return nxt.where(quiet).select(key, (F.col(time_ms) + F.lit(gap_ms)).alias("emit_ms"),
+    scanned = running_aggregates(per_time, [key], [time_ms], _time_bucket(time_ms, bucket_ms),
+                                 [Running("row_count", "sum", "_c"),
+                                  Running("_next_time", "next", F.struct(F.col(time_ms).alias("t")))])
+    nxt = F.col("_next_time.t")
+    quiet = nxt.isNull() | (nxt > F.col(time_ms) + F.lit(gap_ms))
+    return scanned.where(quiet).select(key, (F.col(time_ms) + F.lit(gap_ms)).alias("emit_ms"),
                                    F.col("row_count").cast("long").alias("row_count"))
 
 

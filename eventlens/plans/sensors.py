@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import scaled_hash_code, split_fields, utf16_length
+from eventlens.functions.text import scaled_hash_code_vectorized, split_fields, utf16_length
 from eventlens.operators.aggregates import (mean_changelog, pad_top2, top2_changelog,
                                             top_n)
 from eventlens.operators.timers import debounced_count
@@ -55,7 +55,7 @@ def sensor_top2_changelog(spark: SparkSession, tables: str) -> DataFrame:
 def sensor_hash_code(spark: SparkSession, tables: str) -> DataFrame:
     """Each reading with the scaled 32-bit string hash of its sensor id."""
     r = _readings(spark, tables)
-    return r.select("sensor_id", "ts_s", "temp", scaled_hash_code("sensor_id", 1.2).alias("hash_code"))
+    return r.select("sensor_id", "ts_s", "temp", scaled_hash_code_vectorized("sensor_id", 1.2).alias("hash_code"))
 
 
 def sensor_id_split(spark: SparkSession, tables: str) -> DataFrame:

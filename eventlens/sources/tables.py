@@ -28,9 +28,23 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A table stored as a few unsplittable files is otherwise parsed by a few
+    tasks; a table with many splits is returned unchanged, so this costs
+    nothing at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Batch read of table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Batch read of table ``name`` stored as ``<base_dir>/<name>.parquet``,
+    spread over the available cores."""
+    return spread(spark.read.parquet(table_path(base_dir, name)))
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,

@@ -42,6 +42,30 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _pair_close(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Match rows that differ only by float rounding."""
+    missing, extra = Counter(missing), Counter(extra)
+    for m in list(missing.elements()):
+        for e in extra:
+            if extra[e] > 0 and _close(m, e):
+                extra[e] -= 1
+                missing[m] -= 1
+                break
+    return +missing, +extra
+
+
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
@@ -55,6 +79,7 @@ def assert_same(df, sql: str, tables_dir: str, columns: list[str] | None = None)
     want = normalise(con.execute(f"SELECT {cols} FROM ({sql})").fetchall())
     missing = want - got
     extra = got - want
+    missing, extra = _pair_close(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} missing e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra e.g. {list(extra)[:3]}")

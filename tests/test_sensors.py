@@ -100,3 +100,10 @@ def test_top2_changelog_with_copies(spark):
     assert adds == [(1, 1, 5.0), (1, 2, -9223372036854775808.0), (2, 1, 7.0), (2, 2, 5.0),
                     (3, 1, 7.0), (3, 2, 7.0), (4, 1, 7.0), (4, 2, 7.0), (5, 1, 7.0), (5, 2, 7.0),
                     (6, 1, 9.0), (6, 2, 7.0)]
+
+
+def test_vectorized_hash_equals_expression(spark, odd):
+    from eventlens.functions.text import scaled_hash_code_vectorized
+    r = spark.read.parquet(f"{odd}/sensor_readings.parquet").select("sensor_id").distinct()
+    bad = r.where(scaled_hash_code("sensor_id") != scaled_hash_code_vectorized("sensor_id"))
+    assert bad.count() == 0
