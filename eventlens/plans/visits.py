@@ -141,3 +141,22 @@ SELECT time_bucket(INTERVAL 1 HOUR, epoch_ms(ts_ms)) AS window_start, city_name,
        count(*) AS visits, count(DISTINCT user_name) AS users
 FROM ({ASOF_SQL}) GROUP BY ALL
 """
+
+
+def visit_city_asof_join_stream(spark: SparkSession, tables: str, delay_ms: int = 7_200_000) -> DataFrame:
+    """The event-time as-of join run as two streams; each visit is emitted
+    once, when the watermark of both inputs has passed its time."""
+    import os
+
+    from eventlens.session import scratch_path
+    from eventlens.sources.tables import stream_table
+    from eventlens.streaming.asof import AsofJoinStream
+
+    facts = stream_table(spark, tables, "user_visits").select("visit_id", "user_name", "city_id", "ts_ms")
+    versions = stream_table(spark, tables, "city_versions").select("seq", "city_id", "city_name", "ts_ms")
+    root = scratch_path(spark, "visit-asof")
+    job = AsofJoinStream(spark, root, facts.schema, versions.schema, "city_id", "ts_ms", "ts_ms", "seq",
+                         ["city_name"], delay_ms)
+    job.start(facts, versions, os.path.join(root, "checkpoint")).awaitTermination()
+    job.flush()
+    return job.results().select(VISIT_COLUMNS)

@@ -71,3 +71,48 @@ def test_activity_stream_from_text_files_with_restart(spark, sf001, workdir):
     assert_same(job.late_rows(), activity.LATE_ROWS_SQL, sf001)
     q = job.quarantined().where(F.col("reason") == "unparseable")
     assert q.count() == activity.activity_line_quarantine(spark, sf001).where(F.col("reason") == "unparseable").count()
+
+
+def test_asof_stream_matches_sql(spark, sf001):
+    from eventlens.plans import visits
+    assert_same(visits.visit_city_asof_join_stream(spark, sf001), visits.ASOF_SQL, sf001)
+
+
+def test_asof_stream_in_arrival_slices_with_restart(spark, sf001, workdir):
+    from eventlens.plans import visits
+    from eventlens.streaming.asof import AsofJoinStream
+    fl, vl = os.path.join(workdir, "visits"), os.path.join(workdir, "versions")
+    fs = land_slices(os.path.join(sf001, "user_visits.parquet"), "recv_ms", os.path.join(workdir, "sv"), 4)
+    vs = land_slices(os.path.join(sf001, "city_versions.parquet"), "recv_ms", os.path.join(workdir, "svv"), 4)
+    os.makedirs(fl)
+    os.makedirs(vl)
+
+    def deliver(paths, folder, first):
+        for i, p in enumerate(paths):
+            target = os.path.join(folder, os.path.basename(p))
+            os.rename(p, target)
+            os.utime(target, (first + i, first + i))
+
+    def streams():
+        f = (spark.readStream.schema(TABLE_SCHEMAS["user_visits"]).option("maxFilesPerTrigger", 1).parquet(fl)
+             .select("visit_id", "user_name", "city_id", "ts_ms"))
+        v = (spark.readStream.schema(TABLE_SCHEMAS["city_versions"]).option("maxFilesPerTrigger", 1).parquet(vl)
+             .select("seq", "city_id", "city_name", "ts_ms"))
+        return f, v
+
+    root = os.path.join(workdir, "job")
+    ckpt = os.path.join(root, "checkpoint")
+    deliver(fs[:2], fl, 1_700_000_000)
+    deliver(vs[:2], vl, 1_700_000_000)
+    f, v = streams()
+    job = AsofJoinStream(spark, root, f.schema, v.schema, "city_id", "ts_ms", "ts_ms", "seq", ["city_name"])
+    job.start(f, v, ckpt).awaitTermination()
+    deliver(fs[2:], fl, 1_700_000_100)
+    deliver(vs[2:], vl, 1_700_000_100)
+    f, v = streams()
+    job = AsofJoinStream(spark, root, f.schema, v.schema, "city_id", "ts_ms", "ts_ms", "seq", ["city_name"])
+    job.start(f, v, ckpt).awaitTermination()
+    job.flush()
+    got = job.results()
+    assert got.count() == got.select("visit_id").distinct().count()
+    assert_same(got.select(visits.VISIT_COLUMNS), visits.ASOF_SQL, sf001)
