@@ -39,8 +39,8 @@ def write_pay_outcomes(spark: SparkSession, tables: str, out_dir: str) -> None:
     """Deliver matches and timeout alerts as two separate Parquet outputs."""
     out = pay_outcomes(read_table(spark, tables, "order_events")).select(OUTCOME_COLUMNS)
     success, timeout = split_outcomes(out)
-    success.write.mode("overwrite").parquet(os.path.join(out_dir, "success"))
-    timeout.write.mode("overwrite").parquet(os.path.join(out_dir, "timeout"))
+    success.write.mode("errorifexists").parquet(os.path.join(out_dir, "success"))
+    timeout.write.mode("errorifexists").parquet(os.path.join(out_dir, "timeout"))
 
 
 def order_outcomes_hourly(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,8 +112,8 @@ def write_validated_order_events(spark: SparkSession, tables: str, out_dir: str)
     """Write valid rows to ``clean`` and rejected rows with reason to ``quarantine``."""
     checked = validate_order_events(read_table(spark, tables, "order_events"))
     clean, rejected = split_valid(checked)
-    clean.write.mode("overwrite").parquet(os.path.join(out_dir, "clean"))
-    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    clean.write.mode("errorifexists").parquet(os.path.join(out_dir, "clean"))
+    rejected.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
 
 
 def order_events_dedup(spark: SparkSession, tables: str) -> DataFrame:
@@ -123,7 +123,7 @@ def order_events_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_deduplicated_order_events(spark: SparkSession, tables: str, out_dir: str) -> None:
-    order_events_dedup(spark, tables).write.mode("overwrite").parquet(out_dir)
+    order_events_dedup(spark, tables).write.mode("errorifexists").parquet(out_dir)
 
 
 # DuckDB statements stating the same results, used by the tests.

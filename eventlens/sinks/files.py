@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 def write_text(df: DataFrame, column: str, path: str) -> None:
     """Write one column of strings as text files, lines unchanged."""
-    df.select(column).write.mode("overwrite").text(path)
+    df.select(column).write.mode("errorifexists").text(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", names: Sequence[str] | None = None) -> None:
     """Write rows as delimited text without header. Columns bind by position
     to ``names`` when given."""
     out = df.toDF(*names) if names else df
-    (out.write.mode("overwrite").option("header", "false").option("sep", sep)
+    (out.write.mode("errorifexists").option("header", "false").option("sep", sep)
      .option("quote", "\u0000").option("escapeQuotes", "false").csv(path))

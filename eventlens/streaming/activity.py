@@ -111,11 +111,12 @@ class ActivityReportStream:
 
     def flush(self) -> None:
         """End of input: windows still open are final."""
-        self.report_at_end.write(self._final(self.open.read_latest(self.spark)), 0)
+        last = self.open.latest_version(self.spark)
+        self.report_at_end.write(self._final(self.open.read_latest(self.spark)), last)
 
     def results(self) -> DataFrame:
         return (self.report.read(self.spark, REPORT_SCHEMA)
-                .unionByName(self.report_at_end.read(self.spark, REPORT_SCHEMA)))
+                .unionByName(self.report_at_end.read_newest(self.spark, REPORT_SCHEMA)))
 
     def late_rows(self) -> DataFrame:
         return self.late.read(self.spark, LATE_SCHEMA)

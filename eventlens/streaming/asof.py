@@ -9,7 +9,7 @@ Facts with a NULL key never match and are dropped.
 Per micro-batch: new versions are appended to a version log (one folder per
 batch id), waiting facts are kept in a small versioned state table, and the
 ready facts are joined with the batch operator ``asof_join`` against the
-log. A replayed batch rewrites its own folders. End of input joins the facts
+log. A replayed batch writes a new attempt; readers take one per batch id. End of input joins the facts
 still waiting.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators.joins import asof_join
-from eventlens.streaming.common import BatchOutput, VersionedState, exists
+from eventlens.streaming.common import BatchOutput, VersionedState
 
 CLOCK_SCHEMA = T.StructType([T.StructField("fact_max", T.LongType()),
                              T.StructField("version_max", T.LongType())])
@@ -53,11 +53,7 @@ class AsofJoinStream:
         return f.unionByName(v)
 
     def _versions_before(self, batch_id: int) -> DataFrame:
-        if not exists(self.spark, self.versions.path):
-            return self.spark.createDataFrame([], self.version_schema)
-        log = self.spark.read.schema(T.StructType(list(self.version_schema.fields) +
-                                                  [T.StructField("batch_id", T.LongType())])).parquet(self.versions.path)
-        return log.where(F.col("batch_id") < batch_id).drop("batch_id")
+        return self.versions.read(self.spark, self.version_schema, before=batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -95,11 +91,12 @@ class AsofJoinStream:
     def flush(self) -> None:
         """End of input: every waiting fact is joined with all versions."""
         waiting = self.waiting.read_latest(self.spark)
-        self.joined_at_end.write(self._join(waiting, self._versions_before(1 << 62)), 0)
+        last = self.waiting.latest_version(self.spark)
+        self.joined_at_end.write(self._join(waiting, self._versions_before(1 << 62)), last)
 
     def results(self) -> DataFrame:
         return (self.joined.read(self.spark, self.out_schema)
-                .unionByName(self.joined_at_end.read(self.spark, self.out_schema)))
+                .unionByName(self.joined_at_end.read_newest(self.spark, self.out_schema)))
 
     def start(self, facts: DataFrame, versions: DataFrame, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:

@@ -1,15 +1,17 @@
 """Shared pieces of the streaming jobs.
 
-``BatchOutput`` writes each micro-batch's rows to its own ``batch_id=<n>``
-folder with overwrite, so a batch replayed after a restart replaces its
-earlier attempt instead of adding to it. ``VersionedState`` keeps a small
-state table per batch id; a batch reads the version of the batch before it,
-which makes a replay compute the same result again.
+``BatchOutput`` writes each micro-batch's rows to a fresh attempt folder
+under ``batch_id=<n>``; readers take one complete attempt per batch id, so a
+batch replayed after a restart counts once, and nothing is deleted.
+``VersionedState`` keeps a small state table per batch id in the same way; a
+batch reads the version of the batch before it, which makes a replay compute
+the same result again.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,52 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_attempt(df: DataFrame, folder: str) -> str:
+    """Write ``df`` to a new attempt folder inside ``folder``; returns its path."""
+    path = os.path.join(folder, f"attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """One complete attempt in ``folder`` (the first by name), or None."""
+    done = sorted(d for d in list_dirs(spark, folder)
+                  if d.startswith("attempt=") and exists(spark, os.path.join(folder, d, "_SUCCESS")))
+    return os.path.join(folder, done[0]) if done else None
+
+
+def batch_paths(spark: SparkSession, folder: str) -> dict[int, str]:
+    """batch id -> path of its complete attempt, for ``folder/batch_id=<n>/``."""
+    out = {}
+    for d in list_dirs(spark, folder):
+        if d.startswith("batch_id="):
+            path = committed_attempt(spark, os.path.join(folder, d))
+            if path:
+                out[int(d.split("=", 1)[1])] = path
+    return out
+
+
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType,
+                 with_batch_id: bool = False, before: int | None = None) -> DataFrame:
+    """Union of one complete attempt per batch id (optionally only ids < before)."""
+    fields = list(schema.fields) + ([T.StructField("batch_id", T.LongType())] if with_batch_id else [])
+    out_schema = T.StructType(fields)
+    frames = []
+    for bid, path in sorted(batch_paths(spark, folder).items()):
+        if before is not None and bid >= before:
+            continue
+        df = spark.read.schema(schema).parquet(path)
+        if with_batch_id:
+            df = df.withColumn("batch_id", F.lit(bid).cast("long"))
+        frames.append(df)
+    if not frames:
+        return spark.createDataFrame([], out_schema)
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
+    return result
+
+
 class BatchOutput:
     """An output table written once per micro-batch, idempotently."""
 
@@ -48,12 +96,17 @@ class BatchOutput:
         self.path = os.path.join(root, name)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        write_attempt(df, os.path.join(self.path, f"batch_id={batch_id}"))
 
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        if not exists(spark, self.path):
+    def read(self, spark: SparkSession, schema: T.StructType, before: int | None = None) -> DataFrame:
+        return read_batches(spark, self.path, schema, before=before).select([f.name for f in schema.fields])
+
+    def read_newest(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Only the greatest batch id: for outputs that supersede each other."""
+        paths = batch_paths(spark, self.path)
+        if not paths:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.path).select([f.name for f in schema.fields])
+        return spark.read.schema(schema).parquet(paths[max(paths)])
 
 
 class VersionedState:
@@ -64,31 +117,38 @@ class VersionedState:
         self.schema = schema
         self._written: list[str] = []
 
-    def _versions(self, spark: SparkSession) -> list[int]:
-        out = []
+    def _versions(self, spark: SparkSession) -> dict[int, str]:
+        out = {}
         for d in list_dirs(spark, self.path):
-            if d.startswith("v=") and exists(spark, os.path.join(self.path, d, "_SUCCESS")):
-                out.append(int(d[2:]))
-        return sorted(out)
+            if d.startswith("v="):
+                path = committed_attempt(spark, os.path.join(self.path, d))
+                if path:
+                    out[int(d[2:])] = path
+        return out
 
     def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The newest complete version older than ``batch_id`` (empty at first)."""
-        older = [v for v in self._versions(spark) if v < batch_id]
+        versions = self._versions(spark)
+        older = [v for v in versions if v < batch_id]
         if not older:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(os.path.join(self.path, f"v={older[-1]}"))
+        return spark.read.schema(self.schema).parquet(versions[max(older)])
 
     def read_latest(self, spark: SparkSession) -> DataFrame:
         return self.read_before(spark, 1 << 62)
 
+    def latest_version(self, spark: SparkSession) -> int:
+        """Batch id of the newest complete version, -1 when none."""
+        return max(self._versions(spark), default=-1)
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        path = os.path.join(self.path, f"v={batch_id}")
-        df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
+        path = write_attempt(df.select([f.name for f in self.schema.fields]),
+                             os.path.join(self.path, f"v={batch_id}"))
         self._written.append(path)
         self._drop_old(df.sparkSession)
 
     def _drop_old(self, spark: SparkSession, keep: int = 2) -> None:
-        # Only versions written by this process are removed.
+        # Only attempts written by this process in this run are removed.
         while len(self._written) > keep:
             old = self._written.pop(0)
             fs, p = _fs(spark, old)

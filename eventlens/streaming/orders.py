@@ -10,7 +10,7 @@ the input time out when the job flushes.
 Each micro-batch runs the batch operators on its own rows plus two small
 state tables: the clock, and the creates still waiting for their next row.
 Success and timeout rows are two outputs keyed by batch id, so a batch
-replayed after a restart rewrites them rather than repeating alerts.
+replayed after a restart does not repeat alerts.
 """
 
 from __future__ import annotations
@@ -87,16 +87,17 @@ class OrderAlertStream:
     def flush(self) -> None:
         """End of input: every create still waiting times out."""
         left = self.pending.read_latest(self.spark)
+        last = self.pending.latest_version(self.spark)
         self.flushed.write(left.select(F.col("seq").alias("create_seq"), "order_id",
                                        F.lit("timeout").alias("outcome"), "event_id",
-                                       F.col("ts_ms").alias("create_ts_ms")), 0)
+                                       F.col("ts_ms").alias("create_ts_ms")), last)
 
     def successes(self) -> DataFrame:
         return self.success.read(self.spark, OUTCOME_SCHEMA)
 
     def timeouts(self) -> DataFrame:
         return (self.timeout.read(self.spark, OUTCOME_SCHEMA)
-                .unionByName(self.flushed.read(self.spark, OUTCOME_SCHEMA)))
+                .unionByName(self.flushed.read_newest(self.spark, OUTCOME_SCHEMA)))
 
     def results(self) -> DataFrame:
         return self.successes().unionByName(self.timeouts())

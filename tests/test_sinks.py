@@ -46,7 +46,7 @@ def test_retrying_writer_dead_letters(spark, workdir):
 
     ok = write_with_retries(df, 5, failing, os.path.join(workdir, "dead"), retries=3, pause_s=0.01)
     assert not ok and len(calls) == 4
-    assert spark.read.parquet(os.path.join(workdir, "dead", "batch_id=5")).count() == 2
+    assert spark.read.parquet(os.path.join(workdir, "dead", "batch_id=5", "*")).count() == 2
 
 
 def test_topic_messages_to_folder(spark, sf001, workdir):
