@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import ms_to_timestamp, window_start_ms
 from eventlens.operators.patterns import sequence_outcomes, split_outcomes
 from eventlens.operators.quality import classify, first_copy, split_valid
-from eventlens.operators.scan import Running, global_running
+from eventlens.operators.scan import Running, adaptive_width, global_running
 from eventlens.sources.tables import read_table
 
 VALID_STATUSES = ("create", "pay", "cancel")
@@ -24,8 +24,10 @@ OUTCOME_COLUMNS = ["create_seq", "order_id", "outcome", "event_id", "create_ts_m
 
 def pay_outcomes(events: DataFrame, within_ms: int = PAY_WITHIN_MS) -> DataFrame:
     """create-then-immediately-pay within ``within_ms``; keeps ``next_time_ms``."""
+    width = adaptive_width(events, ["order_id"], "ts_ms", HOUR_MS)
     out = sequence_outcomes(events, key="order_id", time_ms="ts_ms", tiebreak="seq",
-                            kind="status", start="create", end="pay", within_ms=within_ms)
+                            kind="status", start="create", end="pay", within_ms=within_ms,
+                            bucket_ms=width)
     return out.select(F.col("seq").alias("create_seq"), "order_id", "outcome", "event_id",
                       F.col("ts_ms").alias("create_ts_ms"), "next_time_ms")
 
