@@ -28,17 +28,32 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
+# Inputs up to this size are spread over all cores when they have fewer splits.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a DataFrame (file sizes for a scan)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Give a small scan as many partitions as the cluster has cores.
 
     A table stored as a few unsplittable files is otherwise parsed by a few
-    tasks; a table with many splits is returned unchanged, so this costs
-    nothing at scale.
+    tasks. Only inputs below ``max_bytes`` are redistributed; a large input
+    keeps its own splits, so this never adds a shuffle of big data.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = estimated_bytes(df)
+    if size is None or size > max_bytes:
+        return df
+    return df.repartition(cores)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
