@@ -69,23 +69,28 @@ def jvm_string_hash(s: str) -> int:
     return h - (1 << 32) if h >= (1 << 31) else h
 
 
-def scaled_hash_code_vectorized(c, factor: float = 1.2) -> Column:
-    """Same values as ``scaled_hash_code``, computed per Arrow batch in pandas.
-
-    The column expression folds over characters with an interpreted lambda;
-    ids repeat heavily, so hashing each distinct value of a batch once is
-    much cheaper."""
+def scaled_hash_udf(factor: float = 1.2):
+    """Pandas UDF computing ``scaled_hash_code`` per Arrow batch, hashing each
+    distinct value of a batch once."""
 
     @F.pandas_udf("int")
     def _hash(s: pd.Series) -> pd.Series:
-        uniq = s.dropna().unique()
         table = {}
-        for u in uniq:
+        for u in s.dropna().unique():
             v = jvm_string_hash(u) * factor
             table[u] = int(max(min(v, float(INT_MAX)), float(INT_MIN)))
         return s.map(table).astype("Int32")
 
-    return _hash(_col(c))
+    return _hash
+
+
+def scaled_hash_code_vectorized(c, factor: float = 1.2) -> Column:
+    """Same values as ``scaled_hash_code``, computed per Arrow batch in pandas.
+
+    The column expression folds over characters with an interpreted lambda;
+    ids repeat heavily, so hashing each distinct value of a batch once is
+    much cheaper."""
+    return scaled_hash_udf(factor)(_col(c))
 
 
 def bigint_or_null(c) -> Column:
