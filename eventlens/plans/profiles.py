@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.operators.changes import partial_upsert
 from eventlens.sources.messages import decode_profiles
@@ -80,3 +81,39 @@ def write_profile_names(spark: SparkSession, tables: str, client_factory, hash_n
     """HSET every user's last name into the named hash of the key-value store."""
     from eventlens.sinks.kv import write_hash
     write_hash(profile_name_hash(spark, tables), hash_name, "field", "value", client_factory)
+
+
+USER_SCHEMA = T.StructType([
+    T.StructField("userid", T.StringType()), T.StructField("name", T.StringType()),
+    T.StructField("age", T.IntegerType()), T.StructField("last_offset", T.LongType()),
+])
+QUARANTINE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()),
+                                  T.StructField("record", T.StringType())])
+
+
+def merge_profile_updates(current: DataFrame, records: DataFrame) -> DataFrame:
+    """The user table after upserting one batch of records into ``current``:
+    stored rows take part as updates at their last offset."""
+    d = decode_profiles(records).where(~F.col("malformed") & F.col("userid").isNotNull())
+    updates = d.select("userid", "name", "age", "msg_offset").unionByName(
+        current.select("userid", "name", "age", F.col("last_offset").alias("msg_offset")))
+    out = partial_upsert(updates, "userid", "msg_offset", ["name", "age"])
+    return out.select("userid", "name", "age", F.col("last_msg_offset").alias("last_offset"))
+
+
+def malformed_profiles(records: DataFrame) -> DataFrame:
+    return decode_profiles(records).where("malformed").select("msg_offset", "record")
+
+
+def profile_upsert_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Profile records upserted batch by batch into the user table, restart-safe."""
+    import os
+
+    from eventlens.session import scratch_path
+    from eventlens.sources.tables import stream_table
+    from eventlens.streaming.merge import KeyedMergeStream
+
+    root = scratch_path(spark, "profile-upsert")
+    job = KeyedMergeStream(spark, root, USER_SCHEMA, merge_profile_updates, malformed_profiles, QUARANTINE_SCHEMA)
+    job.start(stream_table(spark, tables, "profile_messages"), os.path.join(root, "checkpoint")).awaitTermination()
+    return job.table()

@@ -116,3 +116,63 @@ def test_asof_stream_in_arrival_slices_with_restart(spark, sf001, workdir):
     got = job.results()
     assert got.count() == got.select("visit_id").distinct().count()
     assert_same(got.select(visits.VISIT_COLUMNS), visits.ASOF_SQL, sf001)
+
+
+def _deliver(paths, folder, first):
+    os.makedirs(folder, exist_ok=True)
+    for i, p in enumerate(paths):
+        target = os.path.join(folder, os.path.basename(p))
+        os.rename(p, target)
+        os.utime(target, (first + i, first + i))
+
+
+def test_merge_streams_with_restart_and_replay(spark, sf001, workdir):
+    from eventlens.plans import profiles, trades
+    from eventlens.streaming.merge import KeyedMergeStream
+    for table, schema, merge, rejects, qschema, sql in [
+        ("trade_binlog", trades.STATE_SCHEMA, trades.merge_trade_changes, trades.malformed_changes,
+         trades.QUARANTINE_SCHEMA, trades.CURRENT_STATE_SQL),
+        ("profile_messages", profiles.USER_SCHEMA, profiles.merge_profile_updates, profiles.malformed_profiles,
+         profiles.QUARANTINE_SCHEMA, profiles.UPSERT_SQL),
+    ]:
+        base = os.path.join(workdir, table)
+        files = land_slices(os.path.join(sf001, f"{table}.parquet"), "msg_offset", os.path.join(base, "staging"), 5)
+        landing = os.path.join(base, "landing")
+        root = os.path.join(base, "job")
+        ckpt = os.path.join(root, "checkpoint")
+        stream = lambda: spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(landing)
+        _deliver(files[:2], landing, 1_700_000_000)
+        job = KeyedMergeStream(spark, root, schema, merge, rejects, qschema)
+        job.start(stream(), ckpt).awaitTermination()
+        # Replaying an already merged batch leaves the table unchanged.
+        before = sorted(tuple(r) for r in job.table().collect())
+        replay = spark.read.parquet(os.path.join(landing, os.path.basename(files[1])))
+        job.process(replay, 1)
+        assert sorted(tuple(r) for r in job.table().collect()) == before
+        _deliver(files[2:], landing, 1_700_000_100)
+        job = KeyedMergeStream(spark, root, schema, merge, rejects, qschema)
+        job.start(stream(), ckpt).awaitTermination()
+        assert_same(job.table(), sql, sf001)
+
+
+def test_resumable_word_count_with_restart(spark, sf001, workdir):
+    from eventlens.operators.tokens import tokenize
+    from eventlens.plans import text_feeds
+    from eventlens.streaming.aggregations import current_totals, start_update_log
+    files = land_slices(os.path.join(sf001, "text_lines.parquet"), "msg_offset", os.path.join(workdir, "st"), 4)
+    landing = os.path.join(workdir, "landing")
+    out = os.path.join(workdir, "updates")
+    ckpt = os.path.join(workdir, "ckpt")
+
+    def counts():
+        lines = (spark.readStream.schema(TABLE_SCHEMAS["text_lines"]).option("maxFilesPerTrigger", 1)
+                 .parquet(landing).where(F.col("source") == "words"))
+        return tokenize(lines, "line", ",", ["msg_offset"], token="word").groupBy("word").agg(
+            F.count(F.lit(1)).alias("count"))
+
+    _deliver(files[:2], landing, 1_700_000_000)
+    agg = counts()
+    start_update_log(agg, out, ckpt).awaitTermination()
+    _deliver(files[2:], landing, 1_700_000_100)
+    start_update_log(counts(), out, ckpt).awaitTermination()
+    assert_same(current_totals(spark, out, ["word"], ["count"], agg.schema), text_feeds.COMMA_WORD_COUNT_SQL, sf001)
