@@ -190,3 +190,20 @@ SELECT sensor_id, ts_s, word,
          AS word_length
 FROM w
 """
+
+HASH_CODE_SQL = r"""
+WITH u AS (
+  SELECT sensor_id, ts_s, temp,
+         CASE WHEN sensor_id = '' THEN []::INTEGER[] ELSE
+           flatten(list_transform(string_split(sensor_id, ''), lambda c:
+             CASE WHEN unicode(c) > 65535
+                  THEN [55296 + ((unicode(c) - 65536) // 1024), 56320 + ((unicode(c) - 65536) % 1024)]
+                  ELSE [unicode(c)] END)) END AS units
+  FROM sensor_readings),
+h AS (
+  SELECT *, list_reduce(units, lambda acc, x: (acc * 31 + x) % 4294967296, 0::BIGINT) AS uh FROM u)
+SELECT sensor_id, ts_s, temp,
+       CAST(trunc(greatest(least((CASE WHEN uh >= 2147483648 THEN uh - 4294967296 ELSE uh END) * 1.2::DOUBLE,
+                                 2147483647.0), -2147483648.0)) AS INTEGER) AS hash_code
+FROM h
+"""

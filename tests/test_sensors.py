@@ -15,6 +15,7 @@ CASES = [
     (sensors.sensor_min_by_fields, sensors.MIN_BY_FIELDS_SQL),
     (sensors.sensor_debounced_count, sensors.DEBOUNCED_COUNT_SQL),
     (sensors.sensor_id_split, sensors.ID_SPLIT_SQL),
+    (sensors.sensor_hash_code, sensors.HASH_CODE_SQL),
 ]
 
 
