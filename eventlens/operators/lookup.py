@@ -9,6 +9,7 @@ report how many lookups timed out.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -42,25 +43,54 @@ def mapping_client_factory(spark: SparkSession, dim: DataFrame, key: str, value:
     return lambda: MappingClient(shared)
 
 
-def _lookup_batch(client, keys: pd.Series, pool: cf.ThreadPoolExecutor, timeout_s: float,
+def _lookup_batch(client, keys: list, pool: cf.ThreadPoolExecutor, capacity: int, timeout_s: float,
                   on_timeout, ordered: bool):
-    futures = {}
+    """Look ``keys`` up with at most ``capacity`` requests in flight; each
+    request has ``timeout_s`` from the moment a worker starts it. Returns the
+    output order (input order, or completion order) and values and timeout
+    flags by input position."""
+    values = [None] * len(keys)
+    timed_out = [False] * len(keys)
+    done_order: list[int] = []
+    inflight: dict[cf.Future, int] = {}
+    started: dict[int, float] = {}
+
+    def call(i, k):
+        started[i] = time.monotonic()
+        return client.get(k)
+
+    def settle(fut: cf.Future) -> None:
+        i = inflight.pop(fut)
+        values[i] = fut.result()
+        done_order.append(i)
+
+    def expire(now: float) -> None:
+        for fut, i in list(inflight.items()):
+            t0 = started.get(i)
+            if not fut.done() and t0 is not None and t0 + timeout_s <= now:
+                fut.cancel()
+                inflight.pop(fut)
+                values[i] = on_timeout
+                timed_out[i] = True
+                done_order.append(i)
+
+    def make_room(limit: int) -> None:
+        while len(inflight) > limit:
+            deadlines = [started[i] + timeout_s for i in inflight.values() if i in started]
+            wait = max(0.0, min(deadlines) - time.monotonic()) if deadlines else 0.05
+            finished, _ = cf.wait(list(inflight), timeout=wait, return_when=cf.FIRST_COMPLETED)
+            for fut in finished:
+                settle(fut)
+            expire(time.monotonic())
+
     for i, k in enumerate(keys):
         if k is None or (isinstance(k, float) and pd.isna(k)):
+            done_order.append(i)
             continue
-        futures[pool.submit(client.get, k)] = i
-    values = [None] * len(keys)
-    timed_out = [False] * len(keys)
-    done, pending = cf.wait(futures, timeout=timeout_s)
-    for fut in done:
-        values[futures[fut]] = fut.result()
-    for fut in pending:
-        fut.cancel()
-        values[futures[fut]] = on_timeout
-        timed_out[futures[fut]] = True
-    order = range(len(keys)) if ordered else [futures[f] for f in done] + [futures[f] for f in pending] + \
-        [i for i, k in enumerate(keys) if i not in set(futures.values())]
-    return list(order), values, timed_out
+        make_room(capacity - 1)
+        inflight[pool.submit(call, i, k)] = i
+    make_room(0)
+    return (list(range(len(keys))) if ordered else done_order), values, timed_out
 
 
 def async_lookup(df: DataFrame, key: str, out: str, client_factory: Callable[[], object],
@@ -75,14 +105,20 @@ def async_lookup(df: DataFrame, key: str, out: str, client_factory: Callable[[],
     """
     schema = T.StructType(df.schema.fields + [T.StructField(out, out_type, True),
                                                T.StructField("_timed_out", T.BooleanType(), False)])
+    integral = isinstance(df.schema[key].dataType, T.IntegralType)
+
+    def key_list(col: pd.Series) -> list:
+        # pandas turns an integer column with NULLs into floats; the store gets the integers back.
+        return [None if pd.isna(x) else (int(x) if integral else x) for x in col.tolist()]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         try:
-            with cf.ThreadPoolExecutor(max_workers=capacity) as pool:
+            # Spare threads absorb calls abandoned after a timeout.
+            with cf.ThreadPoolExecutor(max_workers=2 * capacity) as pool:
                 for pdf in batches:
-                    order, values, flags = _lookup_batch(client, pdf[key], pool, timeout_s,
-                                                         on_timeout, ordered)
+                    order, values, flags = _lookup_batch(client, key_list(pdf[key]), pool, capacity,
+                                                         timeout_s, on_timeout, ordered)
                     res = pdf.assign(**{out: values, "_timed_out": flags})
                     yield res.iloc[order].reset_index(drop=True)
         finally:

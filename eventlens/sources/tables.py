@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Explicit schemas of the shop's raw tables, so that stream readers need no
@@ -29,7 +30,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 # Inputs up to this size are spread over all cores when they have fewer splits.
-SPREAD_MAX_BYTES = 1 << 30
+SPREAD_MAX_BYTES = 256 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
@@ -44,8 +45,10 @@ def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
     """Give a small scan as many partitions as the cluster has cores.
 
     A table stored as a few unsplittable files is otherwise parsed by a few
-    tasks. Only inputs below ``max_bytes`` are redistributed; a large input
-    keeps its own splits, so this never adds a shuffle of big data.
+    tasks. Only inputs below ``max_bytes`` are redistributed, and those are
+    also cached (memory, then disk) because the multi-pass operators read
+    their input more than once; a large input keeps its own splits, so this
+    never shuffles or caches big data. Lost cached blocks are recomputed.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
@@ -53,7 +56,7 @@ def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
     size = estimated_bytes(df)
     if size is None or size > max_bytes:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -1,7 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
-
 from eventlens.functions.json import json_to_map, map_get, record_to_json
 from eventlens.functions.registry import register_sql_functions
 from eventlens.sources.files import csv_messages, generated_events, read_delimited, read_lines, stream_lines
@@ -62,4 +60,3 @@ def test_lateral_split_in_sql(spark):
     rows = spark.sql("SELECT sensor_id, word, length(word) AS n FROM r_split "
                      "LATERAL VIEW explode(split(sensor_id, '_')) t AS word").collect()
     assert sorted((r.word, r.n) for r in rows) == [("1", 1), ("aa", 2)]
-    _ = F

@@ -59,3 +59,27 @@ def test_asof_null_name_does_not_fall_back(spark):
     out = asof_join(facts, vers, "city_id", "t", "t", "seq", ["city_name"], how="left", bucket_size=1000)
     got = {r.id: r.city_name for r in out.collect()}
     assert got == {1: None, 2: "tie", 3: None}
+
+
+class SlowClient:
+    """A made-up store for the test: 'slow' keys never answer in time."""
+
+    def get(self, key):
+        import time
+        if key % 2 == 0:
+            time.sleep(0.5)
+        return f"v{key}"
+
+    def close(self):
+        pass
+
+
+def test_lookup_timeouts_are_per_request_and_reported(spark):
+    from eventlens.operators.lookup import async_lookup
+    df = spark.createDataFrame([(i, i) for i in range(1, 41)] + [(99, None)], "id int, k int").repartition(2)
+    obs = Observation("slow")
+    out = async_lookup(df, "k", "v", SlowClient, capacity=8, timeout_s=0.2, on_timeout="", observation=obs)
+    got = {r.id: r.v for r in out.collect()}
+    assert all(got[i] == (f"v{i}" if i % 2 else "") for i in range(1, 41))
+    assert got[99] is None
+    assert obs.get["lookup_timeouts"] == 20
