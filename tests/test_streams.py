@@ -16,6 +16,7 @@ def test_order_stream_matches_sql(spark, sf001):
 
 def test_activity_stream_matches_sql(spark, sf001):
     assert_same(activity.activity_window_report_stream(spark, sf001), activity.WINDOW_REPORT_SQL, sf001)
+    assert_same(activity.activity_window_firings_stream(spark, sf001), activity.WINDOW_FIRINGS_SQL, sf001)
 
 
 def _rows(df):
@@ -68,6 +69,7 @@ def test_activity_stream_from_text_files_with_restart(spark, sf001, workdir):
     job.start(read_feed_files(spark, landing, 1), ckpt).awaitTermination()
     job.flush()
     assert_same(job.results(), activity.WINDOW_REPORT_SQL, sf001)
+    assert_same(job.all_firings(), activity.WINDOW_FIRINGS_SQL, sf001)
     assert_same(job.late_rows(), activity.LATE_ROWS_SQL, sf001)
     q = job.quarantined().where(F.col("reason") == "unparseable")
     assert q.count() == activity.activity_line_quarantine(spark, sf001).where(F.col("reason") == "unparseable").count()
