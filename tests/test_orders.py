@@ -25,7 +25,7 @@ def test_matches_sql_odd(spark, odd, query, sql):
 
 
 def test_fixture_orders(spark):
-    # The reference's ten order events; seconds after 1598088000 (event_id @ s).
+    # Ten order events of a worked example; seconds after 1598088000 (event_id @ s).
     from eventlens.plans.orders import pay_outcomes
     rows = [(1, 1, "create", 1, 526), (2, 1, "pay", 2, 527), (3, 2, "create", 3, 528), (4, 2, "pay", 4, 529),
             (5, 3, "create", 5, 530), (6, 4, "create", 5, 532), (7, 4, "pay", 6, 535), (8, 5, "create", 7, 660),

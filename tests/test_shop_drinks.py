@@ -29,7 +29,7 @@ def test_matches_sql_odd(spark, odd, query, sql):
 
 
 def test_interval_bounds_fixture(spark):
-    # Orders and payments of the reference's interval join example.
+    # Orders and payments of a worked interval-join example.
     import datetime as dt
 
     from eventlens.operators.joins import interval_join

@@ -6,7 +6,7 @@ from eventlens.sources.files import csv_messages, generated_events, read_delimit
 
 
 def test_delimited_with_first_line_skipped(spark, workdir):
-    # The nine integer pairs of the reference's bulk-load example.
+    # Nine integer pairs of a bulk-load example; the first line is a header in effect.
     path = os.path.join(workdir, "id_vid.csv")
     with open(path, "w") as f:
         f.write("111,111\n222,222\n333,333\n444,444\n555,555\n666,666\n777,777\n888,888\n2021,0115\n")

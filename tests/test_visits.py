@@ -35,7 +35,7 @@ def test_ordered_lookup_keeps_order_and_reports(spark, sf001):
 
 
 def test_asof_fixture(spark):
-    # Users and city versions of the reference's temporal join example.
+    # Users and city versions of a worked temporal-join example.
     from eventlens.operators.joins import asof_join
     facts = spark.createDataFrame([("user1", 1001, 1), ("user1", 1001, 10), ("user2", 1002, 2),
                                    ("user2", 1002, 15)], "user_name string, city_id int, ts_ms long")
