@@ -12,12 +12,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    if not os.environ.get("SPARK_CONF_CHECKPOINT_PRESET"):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="eventlens-ckpt-")
-    session = build_session("eventlens-tests", master="local[8]", shuffle_partitions=8,
-                            extra_conf=extra)
+    session = build_session("eventlens-tests", master="local[8]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    configured = session.conf.get("spark.checkpoint.dir", None) or \
+        session.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eventlens-ckpt-"))
     yield session
     session.stop()
 
