@@ -64,8 +64,9 @@ def read_feed_files(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 class ActivityReportStream:
     def __init__(self, spark: SparkSession, root: str, size_ms: int = 30_000, delay_ms: int = 10_000,
-                 lateness_ms: int = 30_000):
+                 lateness_ms: int = 30_000, emit_firings: bool = True):
         self.spark = spark
+        self.emit_firings = emit_firings
         self.size_ms, self.delay_ms, self.lateness_ms = size_ms, delay_ms, lateness_ms
         self.clock = VersionedState(root, "clock", CLOCK_SCHEMA)
         self.open = VersionedState(root, "open_windows", OPEN_SCHEMA)
@@ -122,17 +123,6 @@ class ActivityReportStream:
                   .agg(F.sum("n_on").alias("n_on"), F.max("max_on").alias("max_on"), F.sum("n_late").alias("n_late"),
                        F.max("late_max").alias("late_max"), F.max("fired").alias("fired")))
 
-        # One re-firing per late row, numbered on from the rows of earlier batches.
-        runs = running_aggregates(late, WKEYS, ["msg_offset"], F.floor(F.col("msg_offset") / F.lit(1 << 16)),
-                                  [Running("_m", "count"), Running("_lm", "max", "ts_ms")])
-        before = old.select(*WKEYS, F.col("n_late").alias("_n_late0"), F.col("late_max").alias("_late_max0"))
-        runs = (runs.join(before, on=WKEYS, how="left")
-                .join(merged.select(*WKEYS, "n_on", "max_on"), on=WKEYS, how="left"))
-        m = F.coalesce(F.col("_n_late0"), F.lit(0)) + F.col("_m")
-        n_on = F.coalesce(F.col("n_on"), F.lit(0))
-        refire = self._firing(runs, F.when(n_on > 0, 1).otherwise(0) + m, n_on + m,
-                              F.greatest(F.col("max_on"), F.col("_late_max0"), F.col("_lm")))
-
         batch_max = single_value(accepted.agg(F.max("ts_ms").alias("m")), "m")
         seen = [v for v in (carry, batch_max) if v is not None]
         clock = max(seen) if seen else None
@@ -143,9 +133,10 @@ class ActivityReportStream:
             wm = F.lit(clock - self.delay_ms)
             passed, done = wm >= last, wm >= last + F.lit(self.lateness_ms)
         merged = merged.persist()
-        first = self._firing(merged.where(~F.col("fired") & passed & (F.col("n_on") > 0)), F.lit(1),
-                             F.col("n_on"), F.col("max_on"))
-        self.firings.write(first.unionByName(refire), batch_id)
+        if self.emit_firings:
+            first = self._firing(merged.where(~F.col("fired") & passed & (F.col("n_on") > 0)), F.lit(1),
+                                 F.col("n_on"), F.col("max_on"))
+            self.firings.write(first.unionByName(self._refirings(late, old, merged)), batch_id)
         self.report.write(self._final(merged.where(done)), batch_id)
         self.open.write(merged.where(~done).withColumn("fired", F.col("fired") | passed), batch_id)
         self.clock.write(spark.createDataFrame([(clock,)], CLOCK_SCHEMA), batch_id)
@@ -154,14 +145,27 @@ class ActivityReportStream:
         d.unpersist()
         parsed.unpersist()
 
+    def _refirings(self, late: DataFrame, old: DataFrame, merged: DataFrame) -> DataFrame:
+        """One re-firing per late row, numbered on from the rows of earlier batches."""
+        runs = running_aggregates(late, WKEYS, ["msg_offset"], F.floor(F.col("msg_offset") / F.lit(1 << 16)),
+                                  [Running("_m", "count"), Running("_lm", "max", "ts_ms")])
+        before = old.select(*WKEYS, F.col("n_late").alias("_n_late0"), F.col("late_max").alias("_late_max0"))
+        runs = (runs.join(before, on=WKEYS, how="left")
+                .join(merged.select(*WKEYS, "n_on", "max_on"), on=WKEYS, how="left"))
+        m = F.coalesce(F.col("_n_late0"), F.lit(0)) + F.col("_m")
+        n_on = F.coalesce(F.col("n_on"), F.lit(0))
+        return self._firing(runs, F.when(n_on > 0, 1).otherwise(0) + m, n_on + m,
+                            F.greatest(F.col("max_on"), F.col("_late_max0"), F.col("_lm")))
+
     def flush(self) -> None:
         """End of input: windows still open are final, and those that have
         not fired fire once."""
         last = self.open.latest_version(self.spark)
         left = self.open.read_latest(self.spark)
         self.report_at_end.write(self._final(left), last)
-        unfired = left.where(~F.col("fired") & (F.col("n_on") > 0))
-        self.firings_at_end.write(self._firing(unfired, F.lit(1), F.col("n_on"), F.col("max_on")), last)
+        if self.emit_firings:
+            unfired = left.where(~F.col("fired") & (F.col("n_on") > 0))
+            self.firings_at_end.write(self._firing(unfired, F.lit(1), F.col("n_on"), F.col("max_on")), last)
 
     def results(self) -> DataFrame:
         return (self.report.read(self.spark, REPORT_SCHEMA)
