@@ -97,7 +97,10 @@ class ActivityReportStream:
             "msg_offset", "line", F.col("problem").alias("reason")), batch_id)
         accepted = parsed.where(F.col("problem").isNull()).select("msg_offset", "ts_ms", "type", "area")
         carry = single_value(self.clock.read_before(spark, batch_id), "max_ts_ms")
-        d = global_running(accepted, "msg_offset", [Running("_prev", "max", "ts_ms")], include_current=False)
+        stats = accepted.agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"),
+                             F.max("ts_ms").alias("m")).first()
+        d = global_running(accepted, "msg_offset", [Running("_prev", "max", "ts_ms")], include_current=False,
+                           span=(stats["lo"], stats["hi"]))
         wm = F.greatest(F.col("_prev"), F.lit(carry).cast("long")) - F.lit(self.delay_ms)
         d = d.withColumn("watermark_ms", wm).withColumn("window_start_ms", window_start_ms("ts_ms", self.size_ms))
         last = F.col("window_start_ms") + F.lit(self.size_ms - 1)
@@ -123,7 +126,7 @@ class ActivityReportStream:
                   .agg(F.sum("n_on").alias("n_on"), F.max("max_on").alias("max_on"), F.sum("n_late").alias("n_late"),
                        F.max("late_max").alias("late_max"), F.max("fired").alias("fired")))
 
-        batch_max = single_value(accepted.agg(F.max("ts_ms").alias("m")), "m")
+        batch_max = stats["m"]
         seen = [v for v in (carry, batch_max) if v is not None]
         clock = max(seen) if seen else None
         last = F.col("window_start_ms") + F.lit(self.size_ms - 1)

@@ -53,10 +53,12 @@ class OrderAlertStream:
         spark = self.spark
         rows = batch.select([f.name for f in EVENT_SCHEMA.fields]).persist()
         carry = single_value(self.clock.read_before(spark, batch_id), "max_ts_ms")
-        with_prev = global_running(rows, "seq", [Running("_prev", "max", "ts_ms")], include_current=False)
+        stats = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.max("ts_ms").alias("m")).first()
+        with_prev = global_running(rows, "seq", [Running("_prev", "max", "ts_ms")], include_current=False,
+                                   span=(stats["lo"], stats["hi"]))
         prev = F.greatest(F.col("_prev"), F.lit(carry).cast("long"))
         kept = with_prev.where(prev.isNull() | (F.col("ts_ms") >= prev)).drop("_prev")
-        batch_max = single_value(rows.agg(F.max("ts_ms").alias("m")), "m")
+        batch_max = stats["m"]
         seen = [v for v in (carry, batch_max) if v is not None]
         clock = max(seen) if seen else None
 
