@@ -40,3 +40,14 @@ def test_profile_decoding_edge_cases(spark):
     assert got[4][3:] == (None, False) and got[5][3:] == (None, True) and got[6][3:] == (None, True)
     assert got[7][0] is True and got[9][0] is True
     assert got[8][3:] == (-7, False)
+
+
+@pytest.mark.parametrize("table,col,query", [
+    ("trade_binlog", "value", trades.change_quarantine),
+    ("profile_messages", "record", profiles.profile_quarantine),
+])
+def test_quarantine_holds_every_malformed_message(spark, odd, table, col, query):
+    from tests.oracle import assert_same
+    sql = (f"SELECT msg_offset, {col} FROM {table} "
+           f"WHERE NOT CASE WHEN json_valid({col}) THEN json_type({col}) = 'OBJECT' ELSE false END")
+    assert assert_same(query(spark, odd), sql, odd) > 0
