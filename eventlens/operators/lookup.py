@@ -96,12 +96,14 @@ def _lookup_batch(client, keys: list, pool: cf.ThreadPoolExecutor, capacity: int
 def async_lookup(df: DataFrame, key: str, out: str, client_factory: Callable[[], object],
                  out_type: T.DataType = T.StringType(), capacity: int = 10,
                  timeout_s: float = 40.0, on_timeout=None, ordered: bool = True,
-                 observation: Observation | None = None) -> DataFrame:
+                 observation: Observation | None = None, fail_on_timeout: bool = False) -> DataFrame:
     """Add ``out`` = ``client.get(key)`` for every row.
 
     Rows keep their order within a partition when ``ordered``; otherwise each
     batch is emitted in completion order. Timeouts give ``on_timeout``; their
-    number is published through ``observation`` as ``lookup_timeouts``.
+    number is published through ``observation`` as ``lookup_timeouts``. With
+    ``fail_on_timeout`` a timeout fails the task instead (and the job, once
+    Spark's task retries are used up).
     """
     schema = T.StructType(df.schema.fields + [T.StructField(out, out_type, True),
                                                T.StructField("_timed_out", T.BooleanType(), False)])
@@ -119,6 +121,8 @@ def async_lookup(df: DataFrame, key: str, out: str, client_factory: Callable[[],
                 for pdf in batches:
                     order, values, flags = _lookup_batch(client, key_list(pdf[key]), pool, capacity,
                                                          timeout_s, on_timeout, ordered)
+                    if fail_on_timeout and any(flags):
+                        raise TimeoutError(f"{sum(flags)} lookups took longer than {timeout_s} s")
                     res = pdf.assign(**{out: values, "_timed_out": flags})
                     yield res.iloc[order].reset_index(drop=True)
         finally:
