@@ -89,7 +89,6 @@ def test_lookup_timeout_can_fail_the_job(spark):
     import pytest
 
     from eventlens.operators.lookup import async_lookup
-    spark.conf.set("spark.task.maxFailures", "1")
     df = spark.createDataFrame([(2,)], "k int")
     out = async_lookup(df, "k", "v", SlowClient, capacity=1, timeout_s=0.1, fail_on_timeout=True)
     with pytest.raises(Exception, match="TimeoutError|longer than"):
