@@ -41,10 +41,12 @@ def debounced_count(df: DataFrame, key: str, time_ms: str, delay_ms: int, quiet_
     of those rows is at least ``quiet_ms`` before T. Columns: key, timer_ms,
     row_count."""
     per_time = df.groupBy(key, time_ms).agg(F.count(F.lit(1)).alias("_c"))
-    data = per_time.select(key, F.col(time_ms).alias("_t"), F.lit(0).alias("_kind"), "_c")
-    probes = per_time.select(key, (F.col(time_ms) + F.lit(delay_ms)).alias("_t"),
-                             F.lit(1).alias("_kind"), F.lit(0).cast("long").alias("_c"))
-    merged = data.unionByName(probes)
+    # Each distinct time yields its data row and its timer row in one pass.
+    both = F.array(
+        F.struct(F.col(time_ms).alias("_t"), F.lit(0).alias("_kind"), F.col("_c").alias("_c")),
+        F.struct((F.col(time_ms) + F.lit(delay_ms)).alias("_t"), F.lit(1).alias("_kind"),
+                 F.lit(0).cast("long").alias("_c")))
+    merged = per_time.select(key, F.explode(both).alias("_r")).select(key, "_r._t", "_r._kind", "_r._c")
     scanned = running_aggregates(merged, [key], ["_t", "_kind"], _time_bucket("_t", bucket_ms), [
         Running("row_count", "sum", "_c"),
         Running("_last", "last", F.when(F.col("_kind") == 0, F.col("_t"))),
