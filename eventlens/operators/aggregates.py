@@ -23,11 +23,6 @@ MIN_LONG_AS_DOUBLE = -9223372036854775808.0
 EXACT = "decimal(38,10)"
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  bucket: Column, out: str = "n") -> DataFrame:
-    """The n-th row of a key in ``order`` gets ``out`` = n."""
-    return running_aggregates(df, keys, order, bucket, [Running(out, "count")])
-
 
 def top_n(df: DataFrame, keys: Sequence[str], value: str, n: int = 2,
           rank_col: str = "rank") -> DataFrame:

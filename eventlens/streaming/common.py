@@ -159,11 +159,3 @@ def single_value(df: DataFrame, column: str):
     """The value of ``column`` in a one-row (or empty) DataFrame."""
     row = df.select(column).first()
     return None if row is None else row[0]
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_literal(df: DataFrame, name: str, value, dtype: str) -> DataFrame:
-    return df.withColumn(name, F.lit(value).cast(dtype))

@@ -54,3 +54,8 @@ def test_topic_messages_to_folder(spark, sf001, workdir):
     msgs = activity.window_report_to_topic(spark, sf001)
     publish_to_folder(msgs, "value", os.path.join(workdir, "topic"))
     assert spark.read.text(os.path.join(workdir, "topic")).count() == msgs.count()
+
+
+def test_topic_connector_check(spark):
+    from eventlens.sinks.topic import kafka_available
+    assert kafka_available(spark) in (True, False)
