@@ -72,6 +72,12 @@ def jvm_string_hash(s: str) -> int:
 def scaled_hash_udf(factor: float = 1.2):
     """Pandas UDF computing ``scaled_hash_code`` per Arrow batch, hashing each
     distinct value of a batch once."""
+    from pyspark.sql import SparkSession
+
+    from eventlens.session import ship_package
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
 
     @F.pandas_udf("int")
     def _hash(s: pd.Series) -> pd.Series:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.operators.joins import small_enough_to_broadcast
+from eventlens.session import ship_package
 
 
 class MappingClient:
@@ -105,6 +106,7 @@ def async_lookup(df: DataFrame, key: str, out: str, client_factory: Callable[[],
     ``fail_on_timeout`` a timeout fails the task instead (and the job, once
     Spark's task retries are used up).
     """
+    ship_package(df.sparkSession)
     schema = T.StructType(df.schema.fields + [T.StructField(out, out_type, True),
                                                T.StructField("_timed_out", T.BooleanType(), False)])
     integral = isinstance(df.schema[key].dataType, T.IntegralType)

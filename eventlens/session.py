@@ -58,3 +58,55 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's outputs."""
     return os.path.join(checkpoint_root(spark).rstrip("/"), "eventlens",
                         f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+_shipped: set[str] = set()
+
+# Modules whose functions and classes run inside Python workers.
+WORKER_MODULES = ("eventlens.operators.lookup", "eventlens.functions.text",
+                  "eventlens.streaming.keyed", "eventlens.sinks.kv")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``eventlens`` importable in Python workers, once per application.
+
+    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``, keyed
+    state processors, partition writers) need the package there. It is
+    zipped in memory, written under the shared checkpoint folder and added
+    with ``addPyFile``.
+    """
+    import io
+    import zipfile
+
+    import importlib
+
+    from pyspark import cloudpickle
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    # Code that Python workers run travels with the job, so a worker needs no
+    # installed copy (some streaming runners do not see added files).
+    for name in WORKER_MODULES:
+        cloudpickle.register_pickle_by_value(importlib.import_module(name))
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    target = os.path.join(scratch_path(spark, "pyfiles"), "eventlens.zip")
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    _shipped.add(app)

@@ -14,6 +14,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import ship_package
+
 
 class KeyValueClient(Protocol):
     def set_many(self, pairs: list[tuple[str, str]]) -> None: ...
@@ -70,6 +72,8 @@ def _chunks(rows: Iterable, size: int):
 def write_strings(df: DataFrame, key: str, value: str, client_factory: Callable[[], KeyValueClient],
                   chunk_rows: int = 1000) -> None:
     """SET key value for every row (rows must hold one row per key)."""
+    ship_package(df.sparkSession)
+
     def send(rows):
         client = client_factory()
         try:
@@ -84,6 +88,8 @@ def write_strings(df: DataFrame, key: str, value: str, client_factory: Callable[
 def write_hash(df: DataFrame, name: str, field: str, value: str,
                client_factory: Callable[[], KeyValueClient], chunk_rows: int = 1000) -> None:
     """HSET name field value for every row (rows must hold one row per field)."""
+    ship_package(df.sparkSession)
+
     def send(rows):
         client = client_factory()
         try:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from eventlens.session import ship_package
 from eventlens.streaming.common import use_rocksdb_state
 
 
@@ -46,6 +47,7 @@ class RunningCount(StatefulProcessor):
 def running_count_stream(stream: DataFrame, key: str, order: Sequence[str], out: str = "n") -> DataFrame:
     """Streaming form of a per-key running count, one output row per input row."""
     use_rocksdb_state(stream.sparkSession)
+    ship_package(stream.sparkSession)
     columns = stream.columns
     schema = T.StructType(stream.schema.fields + [T.StructField(out, T.LongType(), False)])
     return stream.groupBy(key).transformWithStateInPandas(
@@ -111,6 +113,7 @@ def latest_value_stream(facts: DataFrame, updates: DataFrame, key: str, order: S
     ``default`` (or are dropped with ``drop_missing``) without touching state.
     """
     use_rocksdb_state(facts.sparkSession)
+    ship_package(facts.sparkSession)
     fact_cols = facts.columns
     vtype = updates.schema[value].dataType
     extra = [c for c in order if c not in fact_cols]
