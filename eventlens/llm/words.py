@@ -47,13 +47,13 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return have[0][:n], have[1][:n]
 
 
-def _byte_table(seed: int) -> np.ndarray:
+def byte_table(seed: int) -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(seed))
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; spans are in order and do not overlap."""
-    table = _byte_table(seed)
+    table = byte_table(seed)
     out = np.empty(len(start), dtype=np.uint64)
     i = 0
     while i < len(out):
