@@ -162,6 +162,11 @@ def judged(docs: DataFrame, labels: DataFrame, name: str = "quality") -> DataFra
     return docs.withColumn(name, judge("text"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with their columns as they are."""
+    return judged(docs, labels, "_quality").where("_quality.kept").drop("_quality")
+
+
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Statistics, base verdict and final verdict of every document."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -139,6 +139,17 @@ def without_spans(text: Column, found: Column) -> Column:
     return F.when(F.size(found) > 0, done).otherwise(text)
 
 
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """All documents, each secret replaced by a placeholder; ``n_chars``, where there is
+    one, is set anew for changed texts."""
+    found = with_secrets(docs, "_base", "_secrets")
+    changed = F.size("_secrets") > 0
+    columns = {"text": F.when(changed, without_spans(F.col("text"), F.col("_secrets"))).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.when(changed, F.length(columns["text"]).cast("bigint")).otherwise(F.col("n_chars"))
+    return found.withColumns(columns).select(*docs.columns)
+
+
 def listed(found: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*map(F.lit, KINDS))
