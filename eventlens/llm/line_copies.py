@@ -217,12 +217,17 @@ def repeated_lines(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """The documents without lines that repeat earlier ones. A document of which only
-    short lines would be left goes; all others keep their columns, with ``n_chars``
-    set anew where there is one."""
-    found = repeated_lines(docs, distance).where(F.size("repeated") > 0).toDF("_id", "_lines", "_short", "_repeated")
-    joined = docs.withColumn("_id", document_id()).join(found, "_id", "left").where(
-        "_repeated is null or size(_repeated) + _short < _lines")
+    """The documents without lines that repeat earlier ones; all columns stay, with
+    ``n_chars``, where there is one, set anew for changed texts.
+
+    A document that repeats more than half of its lines is a copy as a whole. It
+    stays as it is, for a comparison of whole documents to judge: cutting it would
+    leave shreds that nothing resembles.
+    """
+    found = repeated_lines(docs, distance).where(
+        "size(repeated) > 0 and 2 * size(repeated) <= n_lines - n_short").select(
+        F.col("id").alias("_id"), F.col("repeated").alias("_repeated"))
+    joined = docs.withColumn("_id", document_id()).join(found, "_id", "left")
     left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_repeated", i))
     changed = joined.withColumn("text", F.when(F.col("_repeated").isNotNull(), F.array_join(left, "\n")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
