@@ -152,7 +152,7 @@ FROM ({ASOF_SQL}) GROUP BY ALL
 """
 
 
-def visit_city_asof_join_stream(spark: SparkSession, tables: str, delay_ms: int = 7_200_000) -> DataFrame:
+def visit_city_asof_join_stream(spark: SparkSession, tables: str, delay_ms: int = 8 * 86_400_000) -> DataFrame:
     """The event-time as-of join run as two streams; each visit is emitted
     once, when the watermark of both inputs has passed its time."""
     import os

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Explicit schemas of the shop's raw tables, so that stream readers need no
@@ -29,47 +28,21 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-# Inputs up to this size are spread over all cores when they have fewer splits.
-SPREAD_MAX_BYTES = 256 << 20
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a DataFrame (file sizes for a scan)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Give a small scan as many partitions as the cluster has cores.
-
-    A table stored as a few unsplittable files is otherwise parsed by a few
-    tasks. Only inputs below ``max_bytes`` are redistributed, and those are
-    also cached (memory, then disk) because the multi-pass operators read
-    their input more than once; a large input keeps its own splits, so this
-    never shuffles or caches big data. Lost cached blocks are recomputed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = estimated_bytes(df)
-    if size is None or size > max_bytes:
-        return df
-    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Batch read of table ``name`` stored as ``<base_dir>/<name>.parquet``,
-    spread over the available cores."""
-    return spread(spark.read.parquet(table_path(base_dir, name)))
+    """Batch read of table ``name`` stored as ``<base_dir>/<name>.parquet``, a file or a folder of part files."""
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the same table; new files in the folder arrive as new rows."""
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Streaming read of the same table. Where it is a folder, files added to it
+    later arrive as new rows."""
+    path = table_path(base_dir, name)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    is_folder = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory()
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    if is_folder:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

@@ -115,7 +115,7 @@ class VersionedState:
     def __init__(self, root: str, name: str, schema: T.StructType):
         self.path = os.path.join(root, "state", name)
         self.schema = schema
-        self._written: list[str] = []
+        self._written: list[tuple[int, str]] = []
 
     def _versions(self, spark: SparkSession) -> dict[int, str]:
         out = {}
@@ -144,15 +144,16 @@ class VersionedState:
     def write(self, df: DataFrame, batch_id: int) -> None:
         path = write_attempt(df.select([f.name for f in self.schema.fields]),
                              os.path.join(self.path, f"v={batch_id}"))
-        self._written.append(path)
-        self._drop_old(df.sparkSession)
+        self._written.append((batch_id, path))
+        self._drop_old(df.sparkSession, batch_id - 1)
 
-    def _drop_old(self, spark: SparkSession, keep: int = 2) -> None:
+    def _drop_old(self, spark: SparkSession, oldest: int) -> None:
+        # A replay of the newest batch reads the version before it, so that one stays.
         # Only attempts written by this process in this run are removed.
-        while len(self._written) > keep:
-            old = self._written.pop(0)
+        for _, old in (w for w in self._written if w[0] < oldest):
             fs, p = _fs(spark, old)
             fs.delete(p, True)
+        self._written = [w for w in self._written if w[0] >= oldest]
 
 
 def single_value(df: DataFrame, column: str):
