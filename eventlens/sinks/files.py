@@ -17,4 +17,5 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", names: Sequence[st
     to ``names`` when given."""
     out = df.toDF(*names) if names else df
     (out.write.mode("errorifexists").option("header", "false").option("sep", sep)
-     .option("quote", "\u0000").option("escapeQuotes", "false").csv(path))
+     .option("quote", "\u0000").option("escapeQuotes", "false").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
