@@ -27,7 +27,7 @@ def split_fields(c, sep_regex: str) -> Column:
     NULL stays NULL.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, f"(?:{sep_regex})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{sep_regex})+\\z", "")
     return (F.when(c == "", F.array(F.lit("")))
              .when(stripped == "", F.array().cast("array<string>"))
              .otherwise(F.split(stripped, sep_regex, -1)))
@@ -102,10 +102,10 @@ def scaled_hash_code_vectorized(c, factor: float = 1.2) -> Column:
 def bigint_or_null(c) -> Column:
     """Text of an optional '-' and digits as BIGINT; anything else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("long"))
 
 
 def int_or_null_trimmed(c) -> Column:
     """Text of spaces, optional sign and digits as INT within range; else NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))

@@ -17,28 +17,15 @@ from eventlens.functions.time import window_start_ms
 
 HOUR_MS = 3_600_000
 
-# A dimension is shipped to every task only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_enough_to_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the limit."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def dimension_join(facts: DataFrame, dim: DataFrame, key: str, values: Sequence[str],
-                   default: Column | None = None, how: str = "left",
-                   max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                   default: Column | None = None, how: str = "left") -> DataFrame:
     """Enrich ``facts`` with ``values`` of ``dim`` on ``key``.
 
-    The dimension is broadcast when its row count is within
-    ``max_broadcast_rows`` (checked first); otherwise both sides shuffle and
-    adaptive execution splits a skewed key. With ``default``, a miss, a NULL
-    key and a NULL stored value all give ``default``.
+    Spark picks the join from the sizes it measures. With ``default``, a miss, a
+    NULL key and a NULL stored value all give ``default``.
     """
     d = dim.select(F.col(key).alias("_dim_key"), *values)
-    if small_enough_to_broadcast(d, max_broadcast_rows):
-        d = F.broadcast(d)
     out = facts.join(d, facts[key] == d["_dim_key"], how).drop("_dim_key")
     if default is not None:
         for v in values:

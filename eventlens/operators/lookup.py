@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.operators.joins import small_enough_to_broadcast
 from eventlens.session import ship_package
 
 
@@ -37,7 +36,7 @@ class MappingClient:
 def mapping_client_factory(spark: SparkSession, dim: DataFrame, key: str, value: str,
                            max_rows: int = 1_000_000) -> Callable[[], MappingClient]:
     """A client factory over a small dimension table; refuses tables above ``max_rows``."""
-    if not small_enough_to_broadcast(dim, max_rows):
+    if dim.limit(max_rows + 1).count() > max_rows:
         raise ValueError(f"dimension has more than {max_rows} rows; use a store client")
     mapping = {r[0]: r[1] for r in dim.select(key, value).toLocalIterator()}
     shared = spark.sparkContext.broadcast(mapping)

@@ -9,28 +9,21 @@ a ``within`` bound, and the timeout branch is the unpaid-order alert.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.scan import next_row
-
-HOUR_MS = 3_600_000
-
 
 def sequence_outcomes(events: DataFrame, key: str, time_ms: str, tiebreak: str,
-                      kind: str, start: str, end: str, within_ms: int,
-                      bucket_ms: int = HOUR_MS) -> DataFrame:
+                      kind: str, start: str, end: str, within_ms: int) -> DataFrame:
     """One row per start row with an outcome.
 
     Keeps the input columns of the start row and adds ``outcome`` ('success'
     or 'timeout') and ``next_time_ms`` (time of the row that followed, NULL
-    when none). Kinds match exactly; NULL or other kinds match nothing.
-    ``bucket_ms`` splits a key's rows into time ranges so one busy key does
-    not land in one task.
+    when none). Kinds match exactly; NULL or other kinds match nothing. A key
+    stands for one process, such as an order, and so has few rows.
     """
-    bucket = F.floor(F.col(time_ms) / F.lit(bucket_ms)).cast("long")
-    with_next = next_row(events, [key], [time_ms, tiebreak], bucket,
-                         [kind, time_ms], out="_nx")
+    order = Window.partitionBy(key).orderBy(time_ms, tiebreak)
+    with_next = events.withColumn("_nx", F.lead(F.struct(kind, time_ms)).over(order))
     deadline = F.col(time_ms) + F.lit(within_ms)
     nxt_time = F.col("_nx").getField(time_ms)
     nxt_kind = F.col("_nx").getField(kind)

@@ -102,7 +102,7 @@ def test_asof_join_model(spark, versions, facts):
 def test_sequence_model(spark, rows):
     data = [(i, o, s, t) for i, (o, t, s) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq long, o int, s string, t long")
-    out = sequence_outcomes(df, "o", "t", "seq", "s", "create", "pay", within_ms=10, bucket_ms=7)
+    out = sequence_outcomes(df, "o", "t", "seq", "s", "create", "pay", within_ms=10)
     got = sorted((r.seq, r.outcome) for r in out.collect())
     want = []
     for o in {r[1] for r in data}:
