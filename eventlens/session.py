@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.getCheckpointDir():
+        root = os.path.dirname(spark.sparkContext.getCheckpointDir())
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     if spark.sparkContext.getCheckpointDir() is None:

@@ -17,7 +17,7 @@ def spark():
     configured = session.conf.get("spark.checkpoint.dir", None) or \
         session.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eventlens-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-ckpt-"))
     yield session
     session.stop()
 
