@@ -18,7 +18,9 @@ def components(links: DataFrame) -> DataFrame:
     it ends when a turn changes nothing.
     """
     spark = links.sparkSession
-    kept, before = links.where("a <> b"), None
+    path = scratch_path(spark, "links")
+    links.select("a", "b").where("a <> b").write.parquet(path)
+    kept, before = spark.read.parquet(path), None
     while True:
         both = kept.select("a", "b").union(kept.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))

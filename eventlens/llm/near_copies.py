@@ -4,8 +4,8 @@ A text is a weighted set of phrases of five words; a phrase's weight is how ofte
 it occurs. Each unit of weight is a strip at which hashed darts are thrown, and a
 signature keeps the earliest dart of each coordinate. Texts alike in all four
 coordinates of one of 16 bands share a bucket. Within a bucket every text is
-compared with one centre, and those unlike the centre with all others whose
-signatures agree well enough, so no link inside a bucket is lost to the short cut.
+compared with one centre. Texts that this has not joined are compared with all others
+of the bucket whose signatures agree well enough, so the short cut loses no link.
 Links of at least 0.8 weighted Jaccard similarity join texts into classes.
 """
 
@@ -148,19 +148,25 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links between different texts at least `SIMILARITY` alike that share a bucket.
+    """Links that join all different texts at least `SIMILARITY` alike that share a bucket.
 
     ``nodes`` has one row for each text: ``node``, an ``id`` that has it, ``weight``
     and ``signature``."""
     spark = nodes.sparkSession
     bands = F.array(*[F.xxhash64(F.lit(i), F.slice("signature", i * ROWS + 1, ROWS)) for i in range(BANDS)])
-    members = nodes.where("weight > 0").select("node", "id", "signature", F.explode(bands).alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    members = nodes.where("weight > 0").select("node", F.explode(bands).alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     path = scratch_path(spark, "buckets")
-    members.join(centres.drop("n"), "bucket").write.parquet(path)
+    members.join(sizes, "bucket").write.parquet(path)
+    shared = spark.read.parquet(path)
+    # A text that others were made from meets more of them than they meet each other.
+    company = shared.groupBy("node").agg(F.sum("n").alias("met"))
+    centres = shared.join(company, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("centre"))
+    path = scratch_path(spark, "centres")
+    shared.drop("n").join(centres, "bucket").write.parquet(path)
     shared = spark.read.parquet(path)
 
-    wanted = shared.select("node", "id").distinct()
+    wanted = nodes.select("node", "id").join(shared.select("node").distinct(), "node", "left_semi")
     found = wanted.join(docs.select(document_id().alias("id"), "text"), "id").select("node", "text")
 
     def own(batches):
@@ -179,15 +185,23 @@ def near_links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     _verified(stars, texts).write.parquet(links_path)
     links = spark.read.parquet(links_path)
 
-    apart = stars.join(links, ["a", "b"], "left_anti")
-    rest = shared.join(apart.toDF("node", "centre"), ["node", "centre"], "left_semi").select(
-        "bucket", F.col("node").alias("a"), F.col("signature").alias("x"))
-    others = shared.where("node <> centre").select("bucket", F.col("node").alias("b"), F.col("signature").alias("y"))
+    # Texts that the stars have joined already need no further comparison. Of two texts
+    # of one bucket that are still apart, one at least is apart from the centre.
+    roots_path = scratch_path(spark, "roots")
+    components(links).write.parquet(roots_path)
+    roots = spark.read.parquet(roots_path)
+    placed = (shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+              .join(roots.toDF("centre", "middle"), "centre", "left").withColumn("middle", F.coalesce("middle", "centre")))
+    open_buckets = placed.where("root <> middle").select("bucket").distinct()
+    left = placed.join(open_buckets, "bucket", "left_semi").join(nodes.select("node", "signature"), "node")
+    rest = left.where("root <> middle").select("bucket", F.col("node").alias("a"), F.col("root").alias("p"), F.col("signature").alias("x"))
+    others = left.where("node <> centre").select(F.col("bucket").alias("other"), F.col("node").alias("b"), F.col("root").alias("q"),
+                                                 F.col("signature").alias("y"))
     agreeing = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
-    more = rest.join(others, (rest["bucket"] == others["bucket"]) & (F.col("a") != F.col("b"))
+    more = rest.join(others, (F.col("bucket") == F.col("other")) & (F.col("p") != F.col("q"))
                      & (agreeing >= LEAST_AGREEING)).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return links.union(_verified(more, texts))
+    return roots.toDF("a", "b").union(_verified(more, texts))
 
 
 def near_classes(docs: DataFrame) -> DataFrame:
@@ -204,7 +218,9 @@ def near_classes(docs: DataFrame) -> DataFrame:
     _signed(docs).write.parquet(path)
     signed = spark.read.parquet(path)
     copies = signed.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("n"))
-    nodes = signed.join(copies.drop("n"), ["node", "id"]).dropDuplicates(["node"])
+    path = scratch_path(spark, "nodes")
+    signed.join(copies.drop("n"), ["node", "id"]).dropDuplicates(["node"]).write.parquet(path)
+    nodes = spark.read.parquet(path)
     roots = components(near_links(nodes, docs))
     placed = copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = placed.groupBy("root").agg(F.min("id").alias("class_id"), F.sum("n").alias("class_size"))
