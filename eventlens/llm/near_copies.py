@@ -4,8 +4,10 @@ A text is a weighted set of phrases of five words; a phrase's weight is how ofte
 it occurs. Each unit of weight is a strip at which hashed darts are thrown, and a
 signature keeps the earliest dart of each coordinate. Texts alike in all four
 coordinates of one of 16 bands share a bucket. Within a bucket every text is
-compared with one centre. Texts that this has not joined are compared with all others
-of the bucket whose signatures agree well enough, so the short cut loses no link.
+compared with one centre. Texts that this has not joined are compared with the others
+of the bucket, so the short cut loses no link. Two texts are read side by side only
+if their signatures agree well enough, and in the second step only if they could be
+alike at all: phrases that no other open text has cannot be shared.
 Links of at least 0.8 weighted Jaccard similarity join texts into classes.
 """
 
@@ -88,6 +90,22 @@ def signatures(strips: np.ndarray, owner: np.ndarray, texts: int, size: int = BA
     return out
 
 
+def bit_planes(table: np.ndarray) -> np.ndarray:
+    """The lowest eight bits of each signature's 64 coordinates as eight 64-bit numbers:
+    the first holds the lowest bit of every coordinate, and so on."""
+    bits = (table[:, None, :] >> np.arange(8, dtype=np.uint32)[None, :, None]) & np.uint32(1)
+    return np.packbits(bits.astype(np.uint8), axis=2).view(np.int64)[:, :, 0]
+
+
+def agreeing(x: str, y: str) -> Column:
+    """In how many coordinates two signatures agree, from their bit planes. Others agree
+    by chance once in 256, so the count is never too low."""
+    apart = F.lit(0).cast("bigint")
+    for i in range(8):
+        apart = apart.bitwiseOR(F.col(x)[i].bitwiseXOR(F.col(y)[i]))
+    return F.lit(BANDS * ROWS) - F.bit_count(apart)
+
+
 def text_keys(words: Words) -> list[bytes]:
     """16 bytes for each text that stand for its sequence of words."""
     keys = []
@@ -105,21 +123,27 @@ def document_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.ravel())
+
+
 def _signed(docs: DataFrame) -> DataFrame:
     def sign(batches):
         for batch in batches:
             for a, b in slices(batch.column("text")):
                 part = batch.slice(a, b - a)
                 strips, owner, words = phrases(part.column("text"))
-                table = signatures(strips, owner, b - a).view(np.int32)
+                table = signatures(strips, owner, b - a)
+                bands = mix(mix(table[:, 0::2].astype(np.uint64) << np.uint64(32) | table[:, 1::2]))
+                bands = mix(bands[:, 0::2] + mix(bands[:, 1::2] + np.arange(BANDS, dtype=np.uint64))).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(text_keys(words), pa.binary()),
                      pa.array(np.bincount(owner, minlength=b - a)),
-                     pa.ListArray.from_arrays(np.arange(0, table.size + 1, table.shape[1], dtype=np.int32), table.ravel())],
-                    ["id", "node", "weight", "signature"])
+                     _lists(bands), _lists(bit_planes(table))],
+                    ["id", "node", "weight", "bands", "planes"])
 
     return docs.select(document_id().alias("id"), "text").mapInArrow(
-        sign, "id bigint, node binary, weight bigint, signature array<int>")
+        sign, "id bigint, node binary, weight bigint, bands array<bigint>, planes array<bigint>")
 
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -147,14 +171,32 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         compare, "a binary, b binary")
 
 
+def _lone_phrases(texts: DataFrame) -> DataFrame:
+    """For each ``node``, known by its hash ``mark``, the weight ``lone`` of the phrases
+    that no other text of ``texts`` has."""
+    def phrase_rows(batches):
+        for batch in batches:
+            for i, j in slices(batch.column("text")):
+                part = batch.slice(i, j - i)
+                strips, owner, _ = phrases(part.column("text"))
+                marks = part.column("mark").to_numpy()
+                for at in range(0, len(strips), 1 << 17):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(strips[at:at + (1 << 17)].view(np.int64)), pa.array(marks[owner[at:at + (1 << 17)]])],
+                        ["phrase", "mark"])
+
+    rows = texts.select(F.xxhash64("node").alias("mark"), "text").mapInArrow(phrase_rows, "phrase bigint, mark bigint")
+    return (rows.groupBy("phrase").agg(F.count("*").alias("n"), F.min("mark").alias("mark")).where("n = 1")
+            .groupBy("mark").agg(F.count("*").alias("lone")))
+
+
 def near_links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Links that join all different texts at least `SIMILARITY` alike that share a bucket.
 
-    ``nodes`` has one row for each text: ``node``, an ``id`` that has it, ``weight``
-    and ``signature``."""
+    ``nodes`` has one row for each text: ``node``, an ``id`` that has it, ``weight``,
+    ``bands`` and ``planes`` of its signature."""
     spark = nodes.sparkSession
-    bands = F.array(*[F.xxhash64(F.lit(i), F.slice("signature", i * ROWS + 1, ROWS)) for i in range(BANDS)])
-    members = nodes.where("weight > 0").select("node", F.explode(bands).alias("bucket"))
+    members = nodes.where("weight > 0").select("node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     path = scratch_path(spark, "buckets")
     members.join(sizes, "bucket").write.parquet(path)
@@ -181,6 +223,9 @@ def near_links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     texts = spark.read.parquet(texts_path)
 
     stars = shared.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    planes = nodes.select("node", "planes")
+    stars = (stars.join(planes.toDF("a", "x"), "a").join(planes.toDF("b", "y"), "b")
+             .where(agreeing("x", "y") >= LEAST_AGREEING).select("a", "b"))
     links_path = scratch_path(spark, "stars")
     _verified(stars, texts).write.parquet(links_path)
     links = spark.read.parquet(links_path)
@@ -193,13 +238,26 @@ def near_links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     placed = (shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
               .join(roots.toDF("centre", "middle"), "centre", "left").withColumn("middle", F.coalesce("middle", "centre")))
     open_buckets = placed.where("root <> middle").select("bucket").distinct()
-    left = placed.join(open_buckets, "bucket", "left_semi").join(nodes.select("node", "signature"), "node")
-    rest = left.where("root <> middle").select("bucket", F.col("node").alias("a"), F.col("root").alias("p"), F.col("signature").alias("x"))
+    path = scratch_path(spark, "open")
+    placed.join(open_buckets, "bucket", "left_semi").write.parquet(path)
+    placed = spark.read.parquet(path)
+    # What two texts share is at most what each has in common with any open text, and
+    # must be at least this part of their weights together.
+    lone = _lone_phrases(texts.join(placed.select("node").distinct(), "node", "left_semi"))
+    path = scratch_path(spark, "common")
+    (nodes.withColumn("mark", F.xxhash64("node")).join(lone, "mark")
+     .select("node", "lone").write.parquet(path))
+    common = (nodes.select("node", "weight", "planes").join(spark.read.parquet(path), "node", "left")
+              .withColumn("common", F.col("weight") - F.coalesce("lone", F.lit(0)))
+              .where(F.col("common") >= SIMILARITY * F.col("weight") - 1e-6))
+    left = placed.join(common, "node")
+    rest = left.where("root <> middle").select("bucket", F.col("node").alias("a"), F.col("root").alias("p"),
+                                               F.col("planes").alias("x"), F.col("weight").alias("v"), F.col("common").alias("c"))
     others = left.where("node <> centre").select(F.col("bucket").alias("other"), F.col("node").alias("b"), F.col("root").alias("q"),
-                                                 F.col("signature").alias("y"))
-    agreeing = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
+                                                 F.col("planes").alias("y"), F.col("weight").alias("w"), F.col("common").alias("d"))
+    possible = F.least("c", "d") * (1 + SIMILARITY) >= SIMILARITY * (F.col("v") + F.col("w")) - 1e-6
     more = rest.join(others, (F.col("bucket") == F.col("other")) & (F.col("p") != F.col("q"))
-                     & (agreeing >= LEAST_AGREEING)).select(
+                     & possible & (agreeing("x", "y") >= LEAST_AGREEING)).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return roots.toDF("a", "b").union(_verified(more, texts))
 

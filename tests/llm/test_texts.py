@@ -155,3 +155,33 @@ def test_quality_without_labels_uses_base_rules(spark):
     labels = frame(spark, [], "doc_id long, quality int")
     docs = frame(spark, ODD + [(9, "ten words that stand here for no purpose but length")])
     assert [r.doc_id for r in quality.good_documents(docs, labels).collect()] == [9]
+
+
+def test_near_copies_find_every_link_of_a_loose_group(spark):
+    # Variants of one text, some so far from it that only other variants are near them.
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):
+        words = list(base)
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(120)] = rng.choice(["x", "y", f"z{rng.random()}"])
+        texts.append(" ".join(words))
+    a, b = np.triu_indices(len(texts), 1)
+    alike = near_copies.similarities(pa.array([texts[i] for i in a]), pa.array([texts[i] for i in b])) >= 0.8
+    least = list(range(len(texts)))
+    for _ in texts:
+        for i, j in zip(a[alike], b[alike]):
+            least[i] = least[j] = min(least[i], least[j])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert len(set(least)) > 5
+    assert {r.id: r.class_id for r in near_copies.near_classes(docs).collect()} == dict(enumerate(least))
+
+
+def test_agreement_from_bit_planes(spark):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 2 ** 32, (40, 64), dtype=np.uint32)
+    y = np.where(rng.random((40, 64)) < 0.6, x, x + np.uint32(1))
+    rows = [(p.tolist(), q.tolist()) for p, q in zip(near_copies.bit_planes(x), near_copies.bit_planes(y))]
+    found = spark.createDataFrame(rows, "x array<bigint>, y array<bigint>").select(near_copies.agreeing("x", "y")).collect()
+    assert [r[0] for r in found] == (x == y).sum(axis=1).tolist()
