@@ -6,8 +6,8 @@ signature keeps the earliest dart of each coordinate. Texts alike in all four
 coordinates of one of 16 bands share a bucket. Within a bucket every text is
 compared with one centre. Texts that this has not joined are compared with the others
 of the bucket, so the short cut loses no link. Two texts are read side by side only
-if their signatures agree well enough, and in the second step only if they could be
-alike at all: phrases that no other open text has cannot be shared.
+if their signatures agree well enough, and in the second step only if longer signatures
+do too and they could be alike at all: phrases that no other open text has cannot be shared.
 Links of at least 0.8 weighted Jaccard similarity join texts into classes.
 """
 
@@ -29,6 +29,10 @@ ROWS = 4
 # Coordinates two signatures must share before texts are compared: with similarity
 # 0.8 fewer than this agree about once in 20,000 pairs.
 LEAST_AGREEING = 38
+# Texts that no centre has joined get a longer signature too: this many blocks of
+# BANDS * ROWS coordinates, of which as many must agree (missed once in 20,000 as well).
+BLOCKS = 4
+LEAST_AGREEING_LONG = 179
 
 
 def phrases(texts: pa.Array, seed: int = 0) -> tuple[np.ndarray, np.ndarray, Words]:
@@ -91,19 +95,23 @@ def signatures(strips: np.ndarray, owner: np.ndarray, texts: int, size: int = BA
 
 
 def bit_planes(table: np.ndarray) -> np.ndarray:
-    """The lowest eight bits of each signature's 64 coordinates as eight 64-bit numbers:
-    the first holds the lowest bit of every coordinate, and so on."""
+    """The lowest eight bits of each signature's coordinates as eight 64-bit numbers for
+    every 64 of them: the first holds the lowest bit of each coordinate, and so on."""
+    texts, table = len(table), table.reshape(-1, BANDS * ROWS)
     bits = (table[:, None, :] >> np.arange(8, dtype=np.uint32)[None, :, None]) & np.uint32(1)
-    return np.packbits(bits.astype(np.uint8), axis=2).view(np.int64)[:, :, 0]
+    return np.packbits(bits.astype(np.uint8), axis=2).view(np.int64).reshape(texts, -1)
 
 
-def agreeing(x: str, y: str) -> Column:
+def agreeing(x: str, y: str, blocks: int = 1) -> Column:
     """In how many coordinates two signatures agree, from their bit planes. Others agree
     by chance once in 256, so the count is never too low."""
-    apart = F.lit(0).cast("bigint")
-    for i in range(8):
-        apart = apart.bitwiseOR(F.col(x)[i].bitwiseXOR(F.col(y)[i]))
-    return F.lit(BANDS * ROWS) - F.bit_count(apart)
+    count = F.lit(blocks * BANDS * ROWS)
+    for block in range(blocks):
+        apart = F.lit(0).cast("bigint")
+        for i in range(8 * block, 8 * block + 8):
+            apart = apart.bitwiseOR(F.col(x)[i].bitwiseXOR(F.col(y)[i]))
+        count = count - F.bit_count(apart)
+    return count
 
 
 def text_keys(words: Words) -> list[bytes]:
@@ -190,6 +198,20 @@ def _lone_phrases(texts: DataFrame) -> DataFrame:
             .groupBy("mark").agg(F.count("*").alias("lone")))
 
 
+def _long_signatures(texts: DataFrame) -> DataFrame:
+    """For each ``node`` the bit planes ``long`` of a signature of more coordinates,
+    drawn independently of the first."""
+    def sign(batches):
+        for batch in batches:
+            for i, j in slices(batch.column("text")):
+                part = batch.slice(i, j - i)
+                strips, owner, _ = phrases(part.column("text"), seed=3)
+                table = signatures(strips, owner, j - i, BLOCKS * BANDS * ROWS)
+                yield pa.RecordBatch.from_arrays([part.column("node"), _lists(bit_planes(table))], ["node", "long"])
+
+    return texts.mapInArrow(sign, "node binary, long array<bigint>")
+
+
 def near_links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Links that join all different texts at least `SIMILARITY` alike that share a bucket.
 
@@ -243,22 +265,30 @@ def near_links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     placed = spark.read.parquet(path)
     # What two texts share is at most what each has in common with any open text, and
     # must be at least this part of their weights together.
-    lone = _lone_phrases(texts.join(placed.select("node").distinct(), "node", "left_semi"))
+    apart = texts.join(placed.select("node").distinct(), "node", "left_semi")
     path = scratch_path(spark, "common")
-    (nodes.withColumn("mark", F.xxhash64("node")).join(lone, "mark")
+    (nodes.withColumn("mark", F.xxhash64("node")).join(_lone_phrases(apart), "mark")
      .select("node", "lone").write.parquet(path))
-    common = (nodes.select("node", "weight", "planes").join(spark.read.parquet(path), "node", "left")
+    common = (nodes.select("node", "weight", "bands", "planes").join(spark.read.parquet(path), "node", "left")
               .withColumn("common", F.col("weight") - F.coalesce("lone", F.lit(0)))
-              .where(F.col("common") >= SIMILARITY * F.col("weight") - 1e-6))
-    left = placed.join(common, "node")
-    rest = left.where("root <> middle").select("bucket", F.col("node").alias("a"), F.col("root").alias("p"),
-                                               F.col("planes").alias("x"), F.col("weight").alias("v"), F.col("common").alias("c"))
-    others = left.where("node <> centre").select(F.col("bucket").alias("other"), F.col("node").alias("b"), F.col("root").alias("q"),
-                                                 F.col("planes").alias("y"), F.col("weight").alias("w"), F.col("common").alias("d"))
-    possible = F.least("c", "d") * (1 + SIMILARITY) >= SIMILARITY * (F.col("v") + F.col("w")) - 1e-6
-    more = rest.join(others, (F.col("bucket") == F.col("other")) & (F.col("p") != F.col("q"))
-                     & possible & (agreeing("x", "y") >= LEAST_AGREEING)).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+              .where(F.col("common") >= SIMILARITY * F.col("weight") - 1e-6).drop("lone"))
+    path = scratch_path(spark, "long")
+    _long_signatures(apart.join(common.select("node"), "node", "left_semi")).write.parquet(path)
+    left = (placed.join(common.join(spark.read.parquet(path), "node"), "node")
+            .withColumn("open", F.col("root") != F.col("middle")))
+    columns = ["bucket", "node", "root", "open", "weight", "common", "bands", "planes", "long"]
+    rest = left.where("open").select(*[F.col(c).alias(f"{c}_a") for c in columns])
+    others = left.where("node <> centre").select(*[F.col(c).alias(f"{c}_b") for c in columns])
+    possible = (F.least("common_a", "common_b") * (1 + SIMILARITY)
+                >= SIMILARITY * (F.col("weight_a") + F.col("weight_b")) - 1e-6)
+    # Two texts meet in each bucket that they share, and twice if both are open there;
+    # the pair is made once, in the first of these buckets.
+    once = ((~F.col("open_b") | (F.col("node_a") < F.col("node_b")))
+            & (F.array_intersect("bands_a", "bands_b")[0] == F.col("bucket_a")))
+    more = rest.join(others, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("root_a") != F.col("root_b"))
+                     & possible & (agreeing("planes_a", "planes_b") >= LEAST_AGREEING)
+                     & (agreeing("long_a", "long_b", BLOCKS) >= LEAST_AGREEING_LONG) & once).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     return roots.toDF("a", "b").union(_verified(more, texts))
 
 
