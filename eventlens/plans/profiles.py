@@ -51,8 +51,8 @@ CONFORMED_SQL = r"""
 WITH w AS (SELECT * FROM profile_messages WHERE json_valid(record) AND json_type(record) = 'OBJECT'),
 d AS (
   SELECT msg_offset,
-         CASE WHEN json_type(record, '$.userid') <> 'NULL' THEN record->>'$.userid' END AS userid,
-         CASE WHEN json_type(record, '$.name') <> 'NULL' THEN record->>'$.name' END AS name,
+         CASE WHEN json_type(record, '$.userid') = 'VARCHAR' THEN record->>'$.userid' END AS userid,
+         CASE WHEN json_type(record, '$.name') = 'VARCHAR' THEN record->>'$.name' END AS name,
          json_type(record, '$.age') AS age_type,
          CASE WHEN json_type(record, '$.age') <> 'NULL' THEN record->>'$.age' END AS age_text
   FROM w),
