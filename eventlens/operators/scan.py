@@ -113,25 +113,6 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.coalesce(local, carry)
 
 
-# Rows one task should scan for one (key, bucket) at most.
-TARGET_BUCKET_ROWS = 1_000_000
-
-
-def adaptive_width(df: DataFrame, keys: Sequence[str], time_col: str | Column, base_width: int,
-                   target_rows: int = TARGET_BUCKET_ROWS, min_width: int = 1) -> int:
-    """Bucket width for per-key scans: ``base_width``, narrowed in proportion
-    when the busiest (key, base bucket) cell holds more than ``target_rows``
-    rows, so that a hot key is split finely enough. One aggregate with
-    map-side combine over the key and time columns."""
-    t = F.col(time_col) if isinstance(time_col, str) else time_col
-    cell = F.floor(t / F.lit(base_width))
-    busiest = (df.groupBy(*keys, cell.alias("_cell")).agg(F.count(F.lit(1)).alias("_n"))
-               .agg(F.max("_n").alias("m")).first()["m"])
-    if not busiest or busiest <= target_rows:
-        return base_width
-    return max(min_width, base_width * target_rows // busiest)
-
-
 def offset_span(df: DataFrame, order_col: str) -> tuple[int | None, int | None]:
     """(min, max) of one column: a scan of that column alone."""
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()

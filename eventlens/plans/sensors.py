@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import scaled_hash_code_vectorized, split_fields, utf16_length
 from eventlens.operators.aggregates import (mean_changelog, pad_top2, top2_changelog,
                                             top_n)
-from eventlens.operators.scan import adaptive_width
 from eventlens.operators.timers import debounced_count
 from eventlens.sources.tables import read_table
 
@@ -25,10 +24,9 @@ def _readings(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "sensor_readings")
 
 
-def _time_bucket(readings: DataFrame):
-    """Hourly ranges of reading time, finer when one sensor is very busy."""
-    width = adaptive_width(readings, ["sensor_id"], "ts_s", HOUR_S)
-    return F.floor(F.col("ts_s") / F.lit(width)).cast("long")
+def _time_bucket():
+    """The hour of a reading: a task scans one hour of one sensor at a time."""
+    return F.floor(F.col("ts_s") / F.lit(HOUR_S)).cast("long")
 
 
 def sensor_mean(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,7 +38,7 @@ def sensor_mean(spark: SparkSession, tables: str) -> DataFrame:
 def sensor_mean_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """Retractions and additions of the per-sensor mean, step by step."""
     r = _readings(spark, tables)
-    return mean_changelog(r, ["sensor_id"], ORDER, "temp", _time_bucket(r), out="avg_temp")
+    return mean_changelog(r, ["sensor_id"], ORDER, "temp", _time_bucket(), out="avg_temp")
 
 
 def sensor_top2(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,7 +50,7 @@ def sensor_top2(spark: SparkSession, tables: str) -> DataFrame:
 def sensor_top2_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """Retract changelog of the per-sensor top two."""
     r = _readings(spark, tables)
-    out = top2_changelog(r, ["sensor_id"], ORDER, "temp", _time_bucket(r))
+    out = top2_changelog(r, ["sensor_id"], ORDER, "temp", _time_bucket())
     return out.select("sensor_id", "step", "is_add", F.col("rank").cast("int"), "temp")
 
 
@@ -106,8 +104,7 @@ def sensor_debounced_count(spark: SparkSession, tables: str) -> DataFrame:
     """Per sensor, a timer 10 s after each reading emits the running count
     when the sensor has been quiet for 5 s."""
     r = _readings(spark, tables).select("sensor_id", (F.col("ts_s") * 1000).alias("t_ms"))
-    width = adaptive_width(r, ["sensor_id"], "t_ms", HOUR_S * 1000)
-    return debounced_count(r, "sensor_id", "t_ms", delay_ms=10_000, quiet_ms=5_000, bucket_ms=width)
+    return debounced_count(r, "sensor_id", "t_ms", delay_ms=10_000, quiet_ms=5_000, bucket_ms=HOUR_S * 1000)
 
 
 # DuckDB statements stating the same results, used by the tests.

@@ -2,9 +2,8 @@
 ``city_versions``, arrival-time joins, the static dimension join to
 ``cities``, store lookups and the hourly report.
 
-Visits are strongly skewed to one city, so no join here sends a key's rows
-to one task: the dimension is broadcast after a size check, and the as-of
-joins split each city by hour.
+Visits are strongly skewed to one city, so the as-of joins split each city by
+hour. How the small city table is joined is left to Spark.
 """
 
 from __future__ import annotations
@@ -13,13 +12,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.joins import asof_join, dimension_join
-from eventlens.operators.scan import adaptive_width
 from eventlens.operators.lookup import distinct_key_lookup, mapping_client_factory, ordered_lookup
 from eventlens.sources.tables import read_table
 
 VISIT_COLUMNS = ["visit_id", "user_name", "city_id", "ts_ms", "city_name"]
 CACHE_TTL_MS = 600_000
-HOUR_MS = 3_600_000
+HOUR_MS = 3_600_000  # the time range of one city that a task joins at once
 
 
 def _visits(spark, tables):
@@ -30,17 +28,12 @@ def _versions(spark, tables):
     return read_table(spark, tables, "city_versions")
 
 
-def _width(visits: DataFrame, time_col: str) -> int:
-    """Time range per task for one city: an hour, finer for a very busy city."""
-    return adaptive_width(visits, ["city_id"], time_col, HOUR_MS)
-
-
 def visit_city_asof_join(spark: SparkSession, tables: str) -> DataFrame:
     """Each visit with the city name valid at its event time (inner join)."""
     v = _visits(spark, tables).select("visit_id", "user_name", "city_id", "ts_ms")
     out = asof_join(v, _versions(spark, tables), key="city_id", fact_time="ts_ms",
                     version_time="ts_ms", version_tiebreak="seq", payload=["city_name"], how="inner",
-                    bucket_size=_width(v, "ts_ms"))
+                    bucket_size=HOUR_MS)
     return out.select(VISIT_COLUMNS)
 
 
@@ -49,7 +42,7 @@ def visit_city_latest_on_arrival(spark: SparkSession, tables: str) -> DataFrame:
     v = _visits(spark, tables).select("visit_id", "user_name", "city_id", "ts_ms", "recv_ms")
     out = asof_join(v, _versions(spark, tables), key="city_id", fact_time="recv_ms",
                     version_time="recv_ms", version_tiebreak="seq", payload=["city_name"],
-                    how="left", default=F.lit(""), bucket_size=_width(v, "recv_ms"))
+                    how="left", default=F.lit(""), bucket_size=HOUR_MS)
     return out.select(VISIT_COLUMNS)
 
 
@@ -58,7 +51,7 @@ def visit_city_proctime_inner(spark: SparkSession, tables: str) -> DataFrame:
     v = _visits(spark, tables).select("visit_id", "user_name", "city_id", "ts_ms", "recv_ms")
     out = asof_join(v, _versions(spark, tables), key="city_id", fact_time="recv_ms",
                     version_time="recv_ms", version_tiebreak="seq", payload=["city_name"], how="inner",
-                    bucket_size=_width(v, "recv_ms"))
+                    bucket_size=HOUR_MS)
     return out.select(VISIT_COLUMNS)
 
 
@@ -71,7 +64,7 @@ def visit_city_cached_lookup(spark: SparkSession, tables: str, ttl_ms: int = CAC
     v = v.withColumn("_loaded_ms", F.col("recv_ms") - F.pmod(F.col("recv_ms"), F.lit(ttl_ms)))
     out = asof_join(v, _versions(spark, tables), key="city_id", fact_time="_loaded_ms",
                     version_time="recv_ms", version_tiebreak="seq", payload=["city_name"],
-                    how="left", default=F.lit(""), bucket_size=_width(v, "_loaded_ms"))
+                    how="left", default=F.lit(""), bucket_size=HOUR_MS)
     return out.select(VISIT_COLUMNS)
 
 

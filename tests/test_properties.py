@@ -136,10 +136,3 @@ def test_timers_model(spark, rows):
                 want_d.add((k, timer, len(upto)))
     assert inact == want_i
     assert deb == want_d
-
-
-def test_adaptive_width_narrows_for_hot_key(spark):
-    from eventlens.operators.scan import adaptive_width
-    df = spark.createDataFrame([("hot", i % 100) for i in range(2000)] + [("cold", 5)], "k string, t long")
-    assert adaptive_width(df, ["k"], "t", 100, target_rows=5000) == 100
-    assert adaptive_width(df, ["k"], "t", 100, target_rows=500) == 25
