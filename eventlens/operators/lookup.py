@@ -1,7 +1,7 @@
 """Point lookups against an external store, run concurrently inside tasks.
 
-``mapInPandas`` hands each task Arrow batches; a bounded thread pool per task
-keeps at most ``capacity`` requests in flight. A request that does not answer
+``mapInPandas`` hands each task Arrow batches; each distinct key of a batch is
+looked up once, with at most ``capacity`` requests of a task in flight. A request that does not answer
 within ``timeout_s`` yields ``on_timeout`` and is flagged, so the run can
 report how many lookups timed out.
 """
@@ -9,40 +9,42 @@ report how many lookups timed out.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import logging
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow.dataset as pa_dataset
+import pyarrow.fs as pa_fs
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.session import ship_package
 
 
-class MappingClient:
-    """A store client over a key-to-value mapping shipped as a broadcast variable."""
+class StoredTable:
+    """A client that looks keys up in a stored Parquet table, a file or a folder of files.
 
-    def __init__(self, broadcast_mapping):
-        self._mapping = broadcast_mapping
+    Each request reads the row groups that can hold its key, so the table passes
+    through neither the driver nor a worker's memory. ``path`` must be open to the
+    workers: a shared folder, or an address that Arrow can read (s3, gs, hdfs).
+    """
+
+    def __init__(self, path: str, key: str, value: str):
+        store, at = pa_fs.FileSystem.from_uri(path) if ":/" in path else (pa_fs.LocalFileSystem(), path)
+        self._rows = pa_dataset.dataset(at, filesystem=store, format="parquet")
+        self._key, self._value = key, value
 
     def get(self, key):
-        return self._mapping.value.get(key)
+        found = self._rows.to_table(columns=[self._value], filter=pa_dataset.field(self._key) == key,
+                                    use_threads=False)
+        return found.column(0)[0].as_py() if len(found) else None
 
     def close(self) -> None:
         pass
 
 
-def mapping_client_factory(spark: SparkSession, dim: DataFrame, key: str, value: str,
-                           max_rows: int = 1_000_000) -> Callable[[], MappingClient]:
-    """A client factory over a small dimension table; refuses tables above ``max_rows``."""
-    if dim.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"dimension has more than {max_rows} rows; use a store client")
-    mapping = {r[0]: r[1] for r in dim.select(key, value).toLocalIterator()}
-    shared = spark.sparkContext.broadcast(mapping)
-    return lambda: MappingClient(shared)
-
-
 def _lookup_batch(client, keys: list, pool: cf.ThreadPoolExecutor, capacity: int, timeout_s: float,
                   on_timeout, ordered: bool):
     """Look ``keys`` up with at most ``capacity`` requests in flight; each
@@ -100,8 +102,8 @@ def async_lookup(df: DataFrame, key: str, out: str, client_factory: Callable[[],
     """Add ``out`` = ``client.get(key)`` for every row.
 
     Rows keep their order within a partition when ``ordered``; otherwise each
-    batch is emitted in completion order. Timeouts give ``on_timeout``; their
-    number is published through ``observation`` as ``lookup_timeouts``. With
+    batch is emitted in completion order. Timeouts give ``on_timeout``; the workers
+    log them, and ``observation`` gets their number as ``lookup_timeouts``. With
     ``fail_on_timeout`` a timeout fails the task instead (and the job, once
     Spark's task retries are used up).
     """
@@ -120,12 +122,24 @@ def async_lookup(df: DataFrame, key: str, out: str, client_factory: Callable[[],
             # Spare threads absorb calls abandoned after a timeout.
             with cf.ThreadPoolExecutor(max_workers=2 * capacity) as pool:
                 for pdf in batches:
-                    order, values, flags = _lookup_batch(client, key_list(pdf[key]), pool, capacity,
+                    keys = key_list(pdf[key])
+                    distinct = list(dict.fromkeys(keys))
+                    order, values, flags = _lookup_batch(client, distinct, pool, capacity,
                                                          timeout_s, on_timeout, ordered)
-                    if fail_on_timeout and any(flags):
-                        raise TimeoutError(f"{sum(flags)} lookups took longer than {timeout_s} s")
-                    res = pdf.assign(**{out: values, "_timed_out": flags})
-                    yield res.iloc[order].reset_index(drop=True)
+                    if any(flags):
+                        late = f"{sum(flags)} lookups took longer than {timeout_s} s"
+                        if fail_on_timeout:
+                            raise TimeoutError(late)
+                        logging.getLogger("eventlens.lookup").warning(late)
+                    answers = dict(zip(distinct, values))
+                    # The first row of a key stands for its request when timeouts are counted.
+                    late_keys = pd.Series([k for k, f in zip(distinct, flags) if f], dtype=pdf[key].dtype)
+                    res = pdf.assign(**{out: [answers[k] for k in keys],
+                                        "_timed_out": pdf[key].isin(late_keys) & ~pdf[key].duplicated()})
+                    if not ordered:
+                        turn = {distinct[i]: n for n, i in enumerate(order)}
+                        res = res.iloc[sorted(range(len(keys)), key=lambda i: turn[keys[i]])]
+                    yield res.reset_index(drop=True)
         finally:
             client.close()
 
@@ -139,8 +153,8 @@ def ordered_lookup(df: DataFrame, order_col: str, key: str, out: str, client_fac
                    num_partitions: int | None = None, **kwargs) -> DataFrame:
     """Lookups whose output follows ``order_col``: the input is range
     partitioned and sorted first, so partition order and row order agree."""
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    sorted_df = df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
+    cut = [order_col] if num_partitions is None else [num_partitions, order_col]
+    sorted_df = df.repartitionByRange(*cut).sortWithinPartitions(order_col)
     return async_lookup(sorted_df, key, out, client_factory, ordered=True, **kwargs)
 
 

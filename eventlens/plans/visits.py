@@ -8,15 +8,19 @@ hour. How the small city table is joined is left to Spark.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.joins import asof_join, dimension_join
-from eventlens.operators.lookup import distinct_key_lookup, mapping_client_factory, ordered_lookup
-from eventlens.sources.tables import read_table
+from eventlens.operators.lookup import StoredTable, distinct_key_lookup, ordered_lookup
+from eventlens.sources.tables import read_table, table_path
 
 VISIT_COLUMNS = ["visit_id", "user_name", "city_id", "ts_ms", "city_name"]
 CACHE_TTL_MS = 600_000
+LOOKUPS_IN_FLIGHT = 4
+LOOKUP_TIMEOUT_S = 40.0
 HOUR_MS = 3_600_000  # the time range of one city that a task joins at once
 
 
@@ -81,8 +85,8 @@ def visit_city_lookup_ordered(spark: SparkSession, tables: str,
     """Concurrent point lookups of the city store, output in visit_id order;
     a miss gives NULL, a timeout ''."""
     v = _visits(spark, tables).select("visit_id", "user_name", "city_id", "ts_ms")
-    client = mapping_client_factory(spark, read_table(spark, tables, "cities"), "city_id", "city_name")
-    out = ordered_lookup(v, "visit_id", "city_id", "city_name", client, capacity=2, timeout_s=1.0,
+    client = partial(StoredTable, table_path(tables, "cities"), "city_id", "city_name")
+    out = ordered_lookup(v, "visit_id", "city_id", "city_name", client, capacity=LOOKUPS_IN_FLIGHT, timeout_s=LOOKUP_TIMEOUT_S,
                          on_timeout="", observation=observation)
     return out.select(VISIT_COLUMNS)
 
@@ -91,8 +95,8 @@ def visit_city_lookup_unordered(spark: SparkSession, tables: str,
                                 observation: Observation | None = None) -> DataFrame:
     """Each distinct city id looked up once, in completion order, joined back."""
     v = _visits(spark, tables).select("visit_id", "user_name", "city_id", "ts_ms")
-    client = mapping_client_factory(spark, read_table(spark, tables, "cities"), "city_id", "city_name")
-    out = distinct_key_lookup(v, "city_id", "city_name", client, capacity=2, timeout_s=1.0,
+    client = partial(StoredTable, table_path(tables, "cities"), "city_id", "city_name")
+    out = distinct_key_lookup(v, "city_id", "city_name", client, capacity=LOOKUPS_IN_FLIGHT, timeout_s=LOOKUP_TIMEOUT_S,
                               on_timeout="", observation=observation)
     return out.select(VISIT_COLUMNS)
 

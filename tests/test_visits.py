@@ -93,3 +93,21 @@ def test_lookup_timeout_can_fail_the_job(spark):
     out = async_lookup(df, "k", "v", SlowClient, capacity=1, timeout_s=0.1, fail_on_timeout=True)
     with pytest.raises(Exception, match="TimeoutError|longer than"):
         out.collect()
+
+
+def test_each_key_of_a_batch_is_looked_up_once(spark, tmp_path):
+    from functools import partial
+
+    from eventlens.operators.lookup import StoredTable, async_lookup
+    path = str(tmp_path / "store")
+    spark.createDataFrame([(i, f"v{i}" if i else None) for i in range(50)], "k long, v string").repartition(3).write.parquet(path)
+    df = spark.createDataFrame([(i, i % 60 if i % 7 else None) for i in range(600)], "id int, k int")
+    for store in (path, "file://" + path):
+        for ordered in (True, False):
+            out = async_lookup(df, "k", "v", partial(StoredTable, store, "k", "v"), ordered=ordered)
+            want = {i: f"v{i % 60}" if i % 7 and 0 < i % 60 < 50 else None for i in range(600)}
+            assert {r.id: r.v for r in out.collect()} == want
+    obs = Observation("repeats")
+    slow = spark.createDataFrame([(2,)] * 5 + [(1,)], "k int").coalesce(1)
+    rows = async_lookup(slow, "k", "v", SlowClient, timeout_s=0.2, on_timeout="", observation=obs).collect()
+    assert [r.v for r in rows] == [""] * 5 + ["v1"] and obs.get["lookup_timeouts"] == 1
