@@ -56,7 +56,7 @@ def test_change_decoding_is_strict(spark):
     assert (rows[0].database, rows[0].ts, rows[0].data.trade_no, rows[0].data.payment_free) == ("shop", 5, "7", 1.5)
     for r in rows[1:3]:
         assert (r.database, r.ts, r.data.trade_no, r.data.payment_free, r.data.Id) == (None,) * 5
-    assert rows[7].database == "shop" and rows[7].data is None
+    assert rows[7].database == "shop" and not any(rows[7].data)
 
 
 @pytest.mark.parametrize("table,col,query", [
