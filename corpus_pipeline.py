@@ -8,7 +8,8 @@ columns of ``documents``:
 2. lines: lines that repeat earlier ones go, but for documents that are copies as a whole;
 3. near_copies: one document of each near-duplicate class stays;
 4. secrets: secrets are replaced by a placeholder;
-5. packing: the rest is tokenized and packed into sequences of 4,096 tokens.
+5. packing: the rest is tokenized and packed into sequences of 4,096 tokens; each piece
+   carries its token ids, from which ``packing.sequences`` builds the sequences.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     with open(tokenizer_path(), encoding="utf-8") as file:
-        return packing.packed(docs, file.read())
+        return packing.packed(docs, file.read(), with_ids=True)
 
 
 STAGES = [
