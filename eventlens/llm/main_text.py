@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -51,34 +52,127 @@ ARTICLE_NAMES = {"article", "content", "main", "post", "entry", "story", "body",
 KEPT_TAGS = {"html", "body", "main"}
 CONTAINERS = {"div", "section", "td", "article", "main"}
 
+# Furniture of these kinds may turn out to wrap the page's text: layouts, and forms
+# around whole pages. Comments can be longer than the article, so they wrap it only
+# where hardly any text stands outside them.
+WRAPPER_TAGS = {"form", "fieldset"}
+NOTICE_NAMES = {"cookie", "cookies", "consent", "gdpr"}
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
+PLAIN, FURNITURE, LAYOUT, COMMENTS = range(4)
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in FURNITURE_TAGS or tag == "header" and not in_article:
-        return True
+# Start tags that end an open element: the elements they end, and those beyond which they do not reach.
+_CELLS, _ROWS = {"td", "th"}, {"tbody", "thead", "tfoot"}
+_SCOPE = {"table", "td", "th", "caption", "html", "template", "object"}
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"} | _SCOPE),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"} | _SCOPE)),
+    **dict.fromkeys(_CELLS, (_CELLS | {"caption"}, {"table", "tr"})),
+    "tr": (_CELLS | {"tr", "caption"}, {"table"}),
+    **dict.fromkeys(_ROWS, (_CELLS | _ROWS | {"tr", "caption", "colgroup"}, {"table"})),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
+}
+ENDS_PARAGRAPH = set("address article aside blockquote center details dialog dd dir div dl dt fieldset figcaption "
+                     "figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section table ul".split())
+IN_HEAD = {"base", "link", "meta", "template"}
+
+
+class OpenElements:
+    """The elements open at a place of the page, outermost first, as (tag, start, text
+    before it, kind). End tags left out are implied as browsers do it."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, int, int, int]] = []
+        self.count: defaultdict[str, int] = defaultdict(int)
+
+    def _outermost(self, tags: set[str], limits: set[str]) -> int | None:
+        found = None
+        if any(self.count[tag] for tag in tags):
+            for i in range(len(self.stack) - 1, -1, -1):
+                if self.stack[i][0] in tags:
+                    found = i
+                elif self.stack[i][0] in limits:
+                    break
+        return found
+
+    def _end(self, at: int | None, to: int | None = None) -> list[tuple[str, int, int, int]]:
+        if at is None:
+            return []
+        ended = self.stack[at:to]
+        del self.stack[at:to]
+        for element in ended:
+            self.count[element[0]] -= 1
+        return ended
+
+    def before(self, tag: str) -> list[tuple[str, int, int, int]]:
+        """Ends and returns the elements that the start of ``tag`` ends."""
+        ended = self.end("a") if tag == "a" else []
+        if self.count["head"] and tag not in IN_HEAD:
+            ended += self.end("head")
+        if self.count["p"] and tag in ENDS_PARAGRAPH:
+            ended += self._end(self._outermost({"p"}, _SCOPE | {"button"}))
+        if tag in IMPLIED_ENDS:
+            ended += self._end(self._outermost(*IMPLIED_ENDS[tag]))
+        return ended
+
+    def start(self, element: tuple[str, int, int, int]) -> None:
+        self.stack.append(element)
+        self.count[element[0]] += 1
+
+    def end(self, tag: str) -> list[tuple[str, int, int, int]]:
+        """Ends and returns the innermost ``tag`` with all that is open in it. Inline
+        elements and forms end alone, and a stray end tag in a table cell ends nothing outside it."""
+        if not self.count[tag]:
+            return []
+        alone = tag in INLINE or tag == "form"
+        limits = {"table"} if tag in IMPLIED_ENDS else set() if alone or tag in ("table", "body", "html") else _SCOPE
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i][0] == tag:
+                return self._end(i, i + 1 if alone else None)
+            if self.stack[i][0] in limits:
+                break
+        return []
+
+
+def _kind(tag: str, attributes: str, in_article: bool) -> int:
+    """Whether an element is page furniture, and whether it may wrap the page's text."""
+    if tag in FURNITURE_TAGS - WRAPPER_TAGS or tag == "header" and not in_article:
+        return FURNITURE
+    kind = LAYOUT if tag in WRAPPER_TAGS else PLAIN
     if tag in KEPT_TAGS or not attributes.strip():
-        return False
+        return kind
     names: set[str] = set()
     for key, a, b, c in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), a or b or c
         if key == "hidden" or key == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return FURNITURE
         if key == "role" and value.lower() in FURNITURE_ROLES:
-            return True
+            if value.lower() not in WRAPPER_TAGS:
+                return FURNITURE
+            kind = LAYOUT
         if key in ("class", "id"):
             names.update(w.lower() for w in _WORD.findall(value))
-    return bool(names & FURNITURE_NAMES) or bool(names & LAYOUT_NAMES) and not names & ARTICLE_NAMES
+    if names & NOTICE_NAMES:
+        return FURNITURE
+    if names & COMMENT_NAMES:
+        return COMMENTS
+    return LAYOUT if names & FURNITURE_NAMES or names & LAYOUT_NAMES and not names & ARTICLE_NAMES else kind
 
 
-def page_lines(page: str) -> tuple[list[str], list[int], list[bool], list[int]]:
+def page_lines(page: str, wrappers: frozenset[int] | None = None) -> tuple[list[str], list[int], list[bool], list[int]]:
     """The lines of a page, each with its characters outside links, whether it
-    lies in an ``article`` or ``main`` element, and its innermost container."""
+    lies in an ``article`` or ``main`` element, and its innermost container.
+
+    An element that looks like furniture but holds most of the page's text outside
+    links is a wrapper. Their places are known only at the end of the page, which is
+    then read once more with them as ``wrappers``."""
     lines: list[str] = []
     weights: list[int] = []
     placed: list[bool] = []
     owners: list[int] = []
     containers = [0]
     parts: list[str] = []
-    linked = inside = at = links = 0
+    linked = inside = at = 0
 
     def close_line() -> None:
         nonlocal linked
@@ -95,11 +189,26 @@ def page_lines(page: str) -> tuple[list[str], list[int], list[bool], list[int]]:
         for _ in range(WINDOW):
             close_line()
 
-    skipped, depth = "", 0
+    elements, total, held = OpenElements(), 0, []
+    skipped = silent = None
+
+    def leave(ended: list[tuple[str, int, int, int]]) -> None:
+        nonlocal skipped, silent
+        for element in ended:
+            if element[3]:
+                if element[3] != FURNITURE:
+                    held.append((total - element[2], element[1], element[3]))
+                skipped = None if element == skipped else skipped
+                silent = None if element == silent else silent
+
     while (found := _TAG.search(page, at)) is not None:
-        if not skipped and found.start() > at:
-            parts.append(page[at:found.start()])
-            linked += (found.start() - at) * (links > 0)
+        if found.start() > at:
+            in_link = elements.count["a"] > 0
+            if silent is None and not in_link:
+                total += len(page[at:found.start()].strip())
+            if skipped is None:
+                parts.append(page[at:found.start()])
+                linked += (found.start() - at) * in_link
         at = found.end()
         tag = (found[2] or found[5] or "").lower()
         if not tag:
@@ -109,24 +218,32 @@ def page_lines(page: str) -> tuple[list[str], list[int], list[bool], list[int]]:
             end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if skipped:
+        if closing:
+            was, ended = skipped, elements.end(tag)
+            leave(ended)
+            # The end of an element around the skipped one counts, its own does not.
+            if was is not None and (skipped is not None or ended[0] == was):
+                continue
+        else:
+            leave(elements.before(tag))
+            kind = PLAIN if tag in VOID else _kind(tag, attributes, inside > 0)
+            element = tag, at, total, kind
+            empty = tag in VOID or attributes.endswith("/") and tag != "a"
+            if not empty:
+                elements.start(element)
             # An element left open ends where the page's content starts.
-            if tag in ("body", "main", "article") and not closing and skipped not in ("article", "main"):
-                skipped = ""
-            else:
-                if tag == skipped and not attributes.endswith("/"):
-                    depth += -1 if closing else 1
-                    skipped = skipped if depth else ""
+            if skipped is not None and tag in ("body", "main", "article") and skipped[0] not in ("article", "main"):
+                skipped = silent = None
+            if kind == FURNITURE and silent is None and not empty:
+                silent = element
+            if skipped is not None or kind and empty:
+                continue
+            if kind and at not in (wrappers or ()):
+                skipped = element
+                gap()
                 continue
         if tag == "br":
             parts.append(" ")
-        elif tag == "a":
-            links = 0 if closing else 1
-        if not closing and tag not in VOID and _is_furniture(tag, attributes, inside > 0):
-            if not attributes.endswith("/"):
-                skipped, depth = tag, 1
-                gap()
-            continue
         if tag in ("article", "main"):
             close_line()
             inside = max(0, inside + (-1 if closing else 1))
@@ -137,9 +254,17 @@ def page_lines(page: str) -> tuple[list[str], list[int], list[bool], list[int]]:
                 containers.append(at)
             elif len(containers) > 1:
                 containers.pop()
-    if not skipped:
+    if silent is None and not elements.count["a"]:
+        total += len(page[at:].strip())
+    if skipped is None:
         parts.append(page[at:])
     close_line()
+    leave(elements.stack)
+    if wrappers is None:
+        found_wrappers = frozenset(place for size, place, kind in held if size >= SURGE_CHARS and (
+            total - size < SURGE_CHARS if kind == COMMENTS else 2 * size > total))
+        if found_wrappers:
+            return page_lines(page, found_wrappers)
     return lines, weights, placed, owners
 
 
