@@ -22,8 +22,9 @@ from eventlens.llm.words import CHUNK_BYTES, byte_table, mix, powers, slices, te
 from eventlens.session import scratch_path, ship_package
 
 DISTANCE = 1
-# Shorter lines are common phrases and headings; they always stay.
+# Shorter lines repeat others only if they equal them: an edit can change all they say.
 LEAST_BYTES = 30
+_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
 def key_places(distance: int) -> list[tuple[int, int, int]]:
@@ -53,6 +54,12 @@ def line_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return data, start, end, owner, np.arange(len(start)) - first[owner]
 
 
+def blank_lines(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which lines hold nothing but white space."""
+    marks = np.concatenate([[0], np.cumsum(~_SPACE[data])])
+    return marks[end] == marks[start]
+
+
 def line_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, distance: int = DISTANCE) -> np.ndarray:
     """For each line two hashes of its bytes, a parity mask of its byte values, and its keys."""
     places = key_places(distance)
@@ -115,25 +122,26 @@ def within(a: bytes, b: bytes, distance: int = DISTANCE) -> bool:
 
 
 def _lines(docs: DataFrame, distance: int) -> DataFrame:
-    """A row for each line of at least `LEAST_BYTES`, and one numbered -1 for each document."""
+    """A row for each line that is not blank, and one numbered -1 for each document."""
     keys = [f"key{k}" for k in range(len(key_places(distance)))]
-    names = ["id", "line", "n_lines", "n_short", "hash", "check", "parity", *keys]
+    names = ["id", "line", "n_lines", "size", "hash", "check", "parity", *keys]
 
     def read(batches):
         for batch in batches:
             for i, j in slices(batch.column("text")):
                 part = batch.slice(i, j - i)
                 data, start, end, owner, number = line_spans(part.column("text"))
-                long = end - start >= LEAST_BYTES
+                full = ~blank_lines(data, start, end)
                 counts = np.bincount(owner, minlength=j - i)
-                short = np.bincount(owner[~long], minlength=j - i)
-                table = line_hashes(data, start[long], end[long], distance).view(np.int64)
+                start, end = start[full], end[full]
+                table = line_hashes(data, start, end, distance).view(np.int64)
                 table = np.concatenate([table, np.zeros((j - i, table.shape[1]), dtype=np.int64)])
-                owner = np.concatenate([owner[long], np.arange(j - i)])
-                number = np.concatenate([number[long], np.full(j - i, -1)])
+                owner = np.concatenate([owner[full], np.arange(j - i)])
+                number = np.concatenate([number[full], np.full(j - i, -1)])
+                size = np.concatenate([end - start, np.zeros(j - i, dtype=np.int64)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(owner)), *(pa.array(c) for c in (
-                        number, counts[owner], short[owner], *table.T))], names)
+                        number, counts[owner], size, *table.T))], names)
 
     return docs.select(document_id().alias("id"), "text").mapInArrow(
         read, ", ".join(f"`{n}` bigint" for n in names))
@@ -158,7 +166,7 @@ def close_lines(lines: DataFrame, docs: DataFrame, distance: int = DISTANCE) ->
     """Pairs of different lines, by their hashes ``a`` and ``b``, within the distance."""
     spark = docs.sparkSession
     path = scratch_path(spark, "line-pairs")
-    _candidates(lines.where("line >= 0"), distance).write.parquet(path)
+    _candidates(lines.where(F.col("size") >= LEAST_BYTES), distance).write.parquet(path)
     pairs = spark.read.parquet(path)
     wanted = pairs.select(F.col("a").alias("hash")).union(pairs.select("b")).distinct()
     homes = (lines.where("line >= 0").join(wanted, "hash").groupBy("hash").agg(F.min("id").alias("id"))
@@ -194,10 +202,10 @@ def repeated_lines(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
     repeat an earlier line up to ``distance`` edits.
 
     Earlier means in a document of smaller id, or further up in the same one. Lines
-    close to a common line count as one class. ``n_short`` counts the lines under
-    `LEAST_BYTES`, which are never repeated ones. Only ``doc_id`` and ``text`` are
-    read; a null text has no lines, a null id is replaced by a hash of the text, and
-    rows of one id are one document.
+    close to a common line count as one class. Lines under `LEAST_BYTES` repeat only
+    equal ones, and blank lines none; ``n_full`` counts the lines that are not blank.
+    Only ``doc_id`` and ``text`` are read; a null text has no lines, a null id is
+    replaced by a hash of the text, and rows of one id are one document.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -205,14 +213,14 @@ def repeated_lines(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
     _lines(docs, distance).write.parquet(path)
     lines = spark.read.parquet(path)
     roots = components(close_lines(lines, docs, distance)).toDF("hash", "root")
-    placed = lines.select("id", "line", "n_lines", "n_short", "hash", "check").join(roots, "hash", "left").select(
-        "id", "line", "n_lines", "n_short", F.coalesce("root", "hash").alias("a"),
+    placed = lines.select("id", "line", "n_lines", "hash", "check").join(roots, "hash", "left").select(
+        "id", "line", "n_lines", F.coalesce("root", "hash").alias("a"),
         F.when(F.col("root").isNull(), F.col("check")).otherwise(0).alias("b"))
     first = (placed.where("line >= 0").groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct("id", "line")).alias("first"))
              .where("n > 1").drop("n"))
     again = F.when((F.col("line") >= 0) & (F.struct("id", "line") > F.col("first")), F.col("line").cast("int"))
     return placed.join(first, ["a", "b"], "left").groupBy("id").agg(
-        F.max("n_lines").alias("n_lines"), F.max("n_short").alias("n_short"),
+        F.max("n_lines").alias("n_lines"), F.count_if(F.col("line") >= 0).alias("n_full"),
         F.array_sort(F.collect_set(again)).alias("repeated"))
 
 
@@ -225,7 +233,7 @@ def without_repeated_lines(docs: DataFrame, distance: int = DISTANCE) -> DataFra
     leave shreds that nothing resembles.
     """
     found = repeated_lines(docs, distance).where(
-        "size(repeated) > 0 and 2 * size(repeated) <= n_lines - n_short").select(
+        "size(repeated) > 0 and 2 * size(repeated) <= n_full").select(
         F.col("id").alias("_id"), F.col("repeated").alias("_repeated"))
     joined = docs.withColumn("_id", document_id()).join(found, "_id", "left")
     left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_repeated", i))

@@ -95,6 +95,12 @@ def test_repeated_lines_and_whole_copies(spark):
     assert kept == {1: f"{line}\n{own[0]}", 2: f"{own[1]}\nshort", 3: f"{own[2]}\n{own[3]}", 4: f"{line}\n{own[0]}"}
 
 
+def test_short_lines_repeat_equal_ones(spark):
+    docs = frame(spark, [(1, "All rights reserved.\n\nOne"), (2, "Two\n\n \t\n \t\nAll rights reserved.\nAll rights reserved"), (3, "One")])
+    found = {r.id: r.repeated for r in line_copies.repeated_lines(docs).collect()}
+    assert found == {1: [], 2: [4], 3: [0]}
+
+
 def test_components_of_a_chain(spark):
     links = frame(spark, [(i, i + 1) for i in range(20)] + [(31, 30), (30, 31), (40, 40)], "a long, b long")
     found = {r.node: r.root for r in components(links).collect()}
