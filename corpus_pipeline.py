@@ -5,7 +5,7 @@ stored and read again as the next stage's documents. All but the last return the
 columns of ``documents``:
 
 1. quality: documents that fail the quality rules go;
-2. lines: lines that repeat earlier ones go, but for documents that are copies as a whole;
+2. lines: lines that repeat earlier ones go, but for those that a copy of a whole document shares with it;
 3. near_copies: one document of each near-duplicate class stays;
 4. secrets: secrets are replaced by a placeholder;
 5. packing: the rest is tokenized and packed into sequences of 4,096 tokens; each piece

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import components
-from eventlens.llm.near_copies import document_id
+from eventlens.llm.near_copies import alike, document_id
 from eventlens.llm.words import CHUNK_BYTES, byte_table, mix, powers, slices, text_bytes
 from eventlens.session import scratch_path, ship_package
 
@@ -197,16 +197,9 @@ def close_lines(lines: DataFrame, docs: DataFrame, distance: int = DISTANCE) ->
     return both.select("a", "b", "left", "right").mapInArrow(verify, "a bigint, b bigint")
 
 
-def repeated_lines(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """For each document its number of lines and the numbers, from 0, of those that
-    repeat an earlier line up to ``distance`` edits.
-
-    Earlier means in a document of smaller id, or further up in the same one. Lines
-    close to a common line count as one class. Lines under `LEAST_BYTES` repeat only
-    equal ones, and blank lines none; ``n_full`` counts the lines that are not blank.
-    Only ``doc_id`` and ``text`` are read; a null text has no lines, a null id is
-    replaced by a hash of the text, and rows of one id are one document.
-    """
+def _repeats(docs: DataFrame, distance: int) -> DataFrame:
+    """As `repeated_lines`, but each repeated line comes with the place, ``id`` and
+    ``line``, of the first line of its class as ``first``."""
     spark = docs.sparkSession
     ship_package(spark)
     path = scratch_path(spark, "lines")
@@ -218,29 +211,74 @@ def repeated_lines(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
         F.when(F.col("root").isNull(), F.col("check")).otherwise(0).alias("b"))
     first = (placed.where("line >= 0").groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct("id", "line")).alias("first"))
              .where("n > 1").drop("n"))
-    again = F.when((F.col("line") >= 0) & (F.struct("id", "line") > F.col("first")), F.col("line").cast("int"))
+    again = F.when((F.col("line") >= 0) & (F.struct("id", "line") > F.col("first")),
+                   F.struct(F.col("line").cast("int").alias("line"), "first"))
     return placed.join(first, ["a", "b"], "left").groupBy("id").agg(
         F.max("n_lines").alias("n_lines"), F.count_if(F.col("line") >= 0).alias("n_full"),
         F.array_sort(F.collect_set(again)).alias("repeated"))
 
 
+def repeated_lines(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """For each document its number of lines and the numbers, from 0, of those that
+    repeat an earlier line up to ``distance`` edits.
+
+    Earlier means in a document of smaller id, or further up in the same one. Lines
+    close to a common line count as one class. Lines under `LEAST_BYTES` repeat only
+    equal ones, and blank lines none; ``n_full`` counts the lines that are not blank.
+    Only ``doc_id`` and ``text`` are read; a null text has no lines, a null id is
+    replaced by a hash of the text, and rows of one id are one document.
+    """
+    return _repeats(docs, distance).withColumn("repeated", F.col("repeated.line"))
+
+
+def _copied_whole(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Documents that repeat more than half of their lines, most of them from one earlier
+    document that the whole text resembles, as ``id`` and ``source``."""
+    spark = docs.sparkSession
+    sources = (found.where("2 * size(repeated) > n_full")
+               .select("id", F.size("repeated").alias("n"), F.explode("repeated.first.id").alias("source"))
+               .where("source <> id").groupBy("id", "source", "n").count().where("2 * count > n").select("id", "source"))
+    path = scratch_path(spark, "line-sources")
+    sources.write.parquet(path)
+    sources = spark.read.parquet(path)
+    wanted = sources.select("id").union(sources.select("source")).distinct()
+    texts = docs.select(document_id().alias("id"), "text").join(wanted, "id", "left_semi")
+    return alike(sources.toDF("a", "b"), texts, "bigint").distinct().toDF("id", "source")
+
+
 def without_repeated_lines(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """The documents without lines that repeat earlier ones; all columns stay, with
     ``n_chars``, where there is one, set anew for changed texts.
 
-    A document that repeats more than half of its lines is a copy as a whole. It
-    stays as it is, for a comparison of whole documents to judge: cutting it would
-    leave shreds that nothing resembles.
+    A document that is a copy of an earlier one as a whole keeps the lines that it
+    shares with it, each once, for a comparison of whole documents to judge: cutting
+    them would leave shreds that nothing resembles.
     """
-    found = repeated_lines(docs, distance).where(
-        "size(repeated) > 0 and 2 * size(repeated) <= n_full").select(
-        F.col("id").alias("_id"), F.col("repeated").alias("_repeated"))
-    joined = docs.withColumn("_id", document_id()).join(found, "_id", "left")
-    left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_repeated", i))
-    changed = joined.withColumn("text", F.when(F.col("_repeated").isNotNull(), F.array_join(left, "\n")).otherwise(F.col("text")))
+    spark = docs.sparkSession
+    path = scratch_path(spark, "repeats")
+    _repeats(docs, distance).where("size(repeated) > 0").write.parquet(path)
+    found = spark.read.parquet(path)
+    shared = (found.join(_copied_whole(found, docs), "id").select("id", "source", F.explode("repeated").alias("r"))
+              .where("r.first.id = source").groupBy("id", "r.first").agg(F.min("r.line").alias("line"))
+              .groupBy("id").agg(F.collect_list("line").alias("shared")))
+    gone = found.join(shared, "id", "left").select(F.col("id").alias("_id"), F.array_except(
+        "repeated.line", F.coalesce("shared", F.array().cast("array<int>"))).alias("_gone")).where("size(_gone) > 0")
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        out = []
+        for text, left_out in zip(texts, numbers):
+            text, left_out = text.as_py(), set(left_out.as_py() or ())
+            if left_out and text:
+                text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in left_out)
+            out.append(text)
+        return pa.array(out, pa.string())
+
+    joined = docs.withColumn("_id", document_id()).join(gone, "_id", "left")
+    changed = joined.withColumn("text", cut("text", "_gone"))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(
-            F.col("_repeated").isNotNull(), F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
+            F.col("_gone").isNotNull(), F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
     return changed.select(*docs.columns)
 
 

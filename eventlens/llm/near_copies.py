@@ -165,8 +165,8 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     return shared / np.maximum(np.bincount(owner, minlength=n) - shared, 1)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts are similar enough."""
+def alike(pairs: DataFrame, texts: DataFrame, key: str = "binary") -> DataFrame:
+    """The pairs ``a``, ``b``, of type ``key``, whose texts are similar enough."""
     def compare(batches):
         for batch in batches:
             for i, j in slices(batch.column("left")):
@@ -176,7 +176,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
-        compare, "a binary, b binary")
+        compare, f"a {key}, b {key}")
 
 
 def _lone_phrases(texts: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def near_links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     stars = (stars.join(planes.toDF("a", "x"), "a").join(planes.toDF("b", "y"), "b")
              .where(agreeing("x", "y") >= LEAST_AGREEING).select("a", "b"))
     links_path = scratch_path(spark, "stars")
-    _verified(stars, texts).write.parquet(links_path)
+    alike(stars, texts).write.parquet(links_path)
     links = spark.read.parquet(links_path)
 
     # Texts that the stars have joined already need no further comparison. Of two texts
@@ -289,7 +289,7 @@ def near_links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
                      & possible & (agreeing("planes_a", "planes_b") >= LEAST_AGREEING)
                      & (agreeing("long_a", "long_b", BLOCKS) >= LEAST_AGREEING_LONG) & once).select(
         F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-    return roots.toDF("a", "b").union(_verified(more, texts))
+    return roots.toDF("a", "b").union(alike(more, texts))
 
 
 def near_classes(docs: DataFrame) -> DataFrame:

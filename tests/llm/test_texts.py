@@ -95,6 +95,18 @@ def test_repeated_lines_and_whole_copies(spark):
     assert kept == {1: f"{line}\n{own[0]}", 2: f"{own[1]}\nshort", 3: f"{own[2]}\n{own[3]}", 4: f"{line}\n{own[0]}"}
 
 
+def test_only_copies_of_one_document_keep_repeated_lines(spark):
+    rng = random.Random(4)
+    lines = [" ".join(f"w{rng.randrange(9000)}" for _ in range(12)) for _ in range(12)]
+    lines[2] = "The end."
+    docs = frame(spark, [(i, "\n".join(lines[3 * i:3 * i + 3])) for i in range(3)] + [
+        (3, "\n".join([lines[0], lines[3], lines[6], lines[9]])),  # from several documents
+        (4, "\n".join([lines[10]] * 5)),                           # from itself
+        (5, "\n".join([*lines[:3], lines[2]]))])                   # a copy of the first
+    kept = {r.doc_id: r.text.split("\n") for r in line_copies.without_repeated_lines(docs).collect()}
+    assert kept == {0: lines[:3], 1: lines[3:6], 2: lines[6:9], 3: [lines[9]], 4: [lines[10]], 5: lines[:3]}
+
+
 def test_short_lines_repeat_equal_ones(spark):
     docs = frame(spark, [(1, "All rights reserved.\n\nOne"), (2, "Two\n\n \t\n \t\nAll rights reserved.\nAll rights reserved"), (3, "One")])
     found = {r.id: r.repeated for r in line_copies.repeated_lines(docs).collect()}
