@@ -20,16 +20,27 @@ from eventlens.llm import line_copies, near_copies, packing, quality, secret_sca
 from eventlens.llm.word_ids import tokenizer_path
 from eventlens.session import scratch_path
 
+# Texts that a Python worker gets at once. Stages follow each other in the same workers, whose
+# memory stays at the size of the largest batch.
+BATCH_TEXTS = 500
+
+
+def bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_batches(spark)
     return quality.good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_batches(spark)
     return line_copies.without_repeated_lines(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_batches(spark)
     return near_copies.without_near_copies(docs)
 
 
@@ -38,6 +49,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_batches(spark)
     with open(tokenizer_path(), encoding="utf-8") as file:
         return packing.packed(docs, file.read(), with_ids=True)
 
