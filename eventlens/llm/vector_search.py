@@ -109,7 +109,7 @@ def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points:
         worst = best.scores[q.rows, -1].min()
         bound = (q.centre @ p.centre + q.radius * np.linalg.norm(p.centre) + p.radius * np.linalg.norm(q.centre)
                  + q.radius * p.radius)
-        if bound * (1 + 1e-9) + 1e-6 < worst:
+        if bound + abs(bound) * 1e-9 + 1e-6 < worst:
             continue
         if q.children and (not p.children or q.radius >= p.radius):
             stack += [(child, p) for child in q.children]
