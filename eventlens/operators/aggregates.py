@@ -50,7 +50,8 @@ def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
 
     Step k is the k-th non-NULL row in ``order``. Step 1 adds the first mean;
     a later step whose mean differs from the previous one retracts the old
-    mean and adds the new one. Sums are exact decimals.
+    mean and adds the new one. Sums are exact decimals; values must stay below
+    10^16 and a key's rows below 10^11.
     """
     rows = df.where(F.col(value).isNotNull()).withColumn("_v", F.col(value).cast(EXACT))
     scanned = running_aggregates(rows, keys, order, bucket, [
@@ -58,7 +59,8 @@ def mean_changelog(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     k = F.col("_k")
     s = F.col("_s")
     prev_s = s - F.col("_v")
-    changed = (k == 1) | (s * (k - 1) != prev_s * k)
+    # The mean stays if the new value equals it; this product keeps all ten decimals.
+    changed = (k == 1) | (F.col("_v").cast("decimal(26,10)") * (k - 1).cast("decimal(11,0)") != prev_s)
     new_mean = s.cast("double") / k
     old_mean = F.when(k > 1, prev_s.cast("double") / F.greatest(k - 1, F.lit(1)))
     emits = F.array(

@@ -49,14 +49,14 @@ def test_change_decoding_is_strict(spark):
                 '{"database":7,"ts":"5","data":{"trade_no":7,"payment_free":"NaN","Id":"1"}}',
                 '{"database":null,"data":{"trade_no":{"a":1,"a":2},"payment_free":"Infinity"}}',
                 '{"database":"shop"} junk', '{"database":"shop"}] junk', '{"database":"shop"}} junk',
-                '{"database":"shop"},{"database":"shop"}', ' {"database":"shop","data":[1]}\n', '"text"', '', None]
+                '{"database":"shop"},{"database":"shop"}', "{'database':'shop'}", '{"database":"a\tb"}', ' {"database":"shop","data":[1]}\n', '"text"', '', None]
     rows = decode_changes(spark.createDataFrame(list(enumerate(messages)), "msg_offset long, value string")).orderBy(
         "msg_offset").collect()
-    assert [r.malformed for r in rows] == [False] * 3 + [True] * 4 + [False] + [True] * 3
+    assert [r.malformed for r in rows] == [False] * 3 + [True] * 6 + [False] + [True] * 3
     assert (rows[0].database, rows[0].ts, rows[0].data.trade_no, rows[0].data.payment_free) == ("shop", 5, "7", 1.5)
     for r in rows[1:3]:
         assert (r.database, r.ts, r.data.trade_no, r.data.payment_free, r.data.Id) == (None,) * 5
-    assert rows[7].database == "shop" and not any(rows[7].data)
+    assert rows[9].database == "shop" and not any(rows[9].data)
 
 
 @pytest.mark.parametrize("table,col,query", [

@@ -24,26 +24,30 @@ def test_matches_sql_odd(spark, odd, query, sql):
     assert_same(query(spark, odd), sql, odd)
 
 
-def test_fixture_orders(spark):
-    # Ten order events of a worked example; seconds after 1598088000 (event_id @ s).
+def order_rows(spark, timelines):
+    """One order for each timeline of (kind, second) steps; events are numbered as they are listed."""
+    rows = [(order, kind, second * 1000) for order, steps in timelines.items() for kind, second in steps]
+    return spark.createDataFrame([(n, order, kind, n, ms) for n, (order, kind, ms) in enumerate(rows)],
+                                 "seq long, order_id long, status string, event_id long, ts_ms long")
+
+
+def test_pay_within_ten_seconds(spark):
+    # Invented timelines: paid at once, just in time, at the deadline, never; two that another event ends.
     from eventlens.plans.orders import pay_outcomes
-    rows = [(1, 1, "create", 1, 526), (2, 1, "pay", 2, 527), (3, 2, "create", 3, 528), (4, 2, "pay", 4, 529),
-            (5, 3, "create", 5, 530), (6, 4, "create", 5, 532), (7, 4, "pay", 6, 535), (8, 5, "create", 7, 660),
-            (9, 6, "create", 8, 800), (10, 6, "pay", 9, 860)]
-    df = spark.createDataFrame([(s, o, st, e, 1598088000000 + t * 1000) for s, o, st, e, t in rows],
-                               "seq long, order_id long, status string, event_id long, ts_ms long")
-    got = sorted((r.order_id, r.outcome, r.event_id) for r in pay_outcomes(df).collect())
-    assert [g for g in got if g[1] == "timeout"] == [(3, "timeout", 5), (5, "timeout", 7), (6, "timeout", 8)]
-    assert [g for g in got if g[1] == "success"] == [(1, "success", 1), (2, "success", 3), (4, "success", 5)]
-
-
-def test_fixture_out_of_order_stream_rule(spark):
-    # Out-of-order events with a 15 s limit; seconds after 1558430000, in arrival order.
+    events = order_rows(spark, {
+        70: [("create", 0), ("pay", 0)], 71: [("create", 5), ("pay", 14)], 72: [("create", 5), ("pay", 15)],
+        73: [("create", 90)], 74: [("create", 20), ("cancel", 22), ("pay", 24)],
+        75: [("create", 40), ("create", 44), ("pay", 47)], 76: [("pay", 3)]})
+    got = {}
+    for r in pay_outcomes(events).collect():
+        got.setdefault(r.order_id, []).append(r.outcome)
+    assert {k: sorted(v) for k, v in got.items()} == {
+        70: ["success"], 71: ["success"], 72: ["timeout"], 73: ["timeout"], 75: ["success"]}
+
+
+def test_sequence_follows_event_time_not_arrival(spark):
+    # Invented arrivals: the pay of order 1 comes in before its create, that of order 2 between two creates.
     from eventlens.operators.patterns import sequence_outcomes
-    arrivals = [(1, "create", 842, 9001), (1, "create", 813, 9002), (1, "pay", 844, 9003), (2, "create", 843, 9004),
-                (2, "pay", 844, 9005), (3, "create", 844, 9006), (3, "pay", 860, 9007)]
-    df = spark.createDataFrame([(i, o, s, e, (1558430000 + t) * 1000) for i, (o, s, t, e) in enumerate(arrivals)],
-                               "seq long, order_id long, status string, event_id long, ts_ms long")
-    out = sequence_outcomes(df, "order_id", "ts_ms", "seq", "status", "create", "pay", 15_000)
-    got = {r.event_id: r.outcome for r in out.collect()}
-    assert got == {9001: "success", 9004: "success", 9002: "timeout", 9006: "timeout"}
+    events = order_rows(spark, {1: [("pay", 33), ("create", 31)], 2: [("create", 62), ("pay", 60), ("create", 50)]})
+    out = sequence_outcomes(events, "order_id", "ts_ms", "seq", "status", "create", "pay", 11_000)
+    assert {r.event_id: r.outcome for r in out.collect()} == {1: "success", 2: "timeout", 4: "success"}

@@ -75,20 +75,24 @@ def test_split_and_length(spark):
     assert [r.n for r in n.collect()] == [2, 1, 2]
 
 
-def test_fixture_top2_and_changelog(spark):
-    # The eight readings of the project's sensor example (seconds after 1547718000).
-    rows = [("aa_1", 199, 30.0), ("aa_1", 287, 32.8), ("bb_2", 201, 16.6), ("bb_2", 202, 4.4),
-            ("cc_3", 205, 38.2), ("dd_4", 207, 26.1), ("dd_4", 208, 32.9), ("ee_5", 209, 32.4)]
+def test_changelogs_of_two_sensors(spark):
+    # Invented readings: the mean of "u" stays the same at its third one.
+    rows = [("u", 10, 4.0), ("u", 20, 6.0), ("u", 7300, 5.0), ("v", 15, -1.5)]
     df = spark.createDataFrame(rows, "sensor_id string, ts_s bigint, temp double")
     from eventlens.operators.aggregates import mean_changelog, top2_changelog
     b = F.floor(F.col("ts_s") / 3600)
-    mc = mean_changelog(df, ["sensor_id"], ["ts_s", "temp"], "temp", b).collect()
-    assert sum(1 for r in mc if r.is_add) == 8 and sum(1 for r in mc if not r.is_add) == 3
-    aa = sorted((r.step, r.is_add, round(r.avg_temp, 6)) for r in mc if r.sensor_id == "aa_1")
-    assert aa == [(1, True, 30.0), (2, False, 30.0), (2, True, 31.4)]
-    tc = top2_changelog(df, ["sensor_id"], ["ts_s", "temp"], "temp", b).collect()
-    cc = sorted((r.step, r.is_add, r.rank, r.temp) for r in tc if r.sensor_id == "cc_3")
-    assert cc == [(1, True, 1, 38.2), (1, True, 2, -9223372036854775808.0)]
+    means = sorted(tuple(r) for r in mean_changelog(df, ["sensor_id"], ["ts_s", "temp"], "temp", b).collect())
+    assert means == [("u", 1, True, 4.0), ("u", 2, False, 4.0), ("u", 2, True, 5.0), ("v", 1, True, -1.5)]
+    pairs = top2_changelog(df, ["sensor_id"], ["ts_s", "temp"], "temp", b).where("sensor_id = 'v'").collect()
+    assert sorted((r.rank, r.is_add, r.temp) for r in pairs) == [(1, True, -1.5), (2, True, -9223372036854775808.0)]
+
+
+def test_the_smallest_change_of_a_mean_is_emitted(spark):
+    df = spark.createDataFrame([("s", 1, 1.0), ("s", 2, 1.0000001), ("s", 3, 1.00000005)],
+                               "sensor_id string, ts_s bigint, temp double")
+    from eventlens.operators.aggregates import mean_changelog
+    steps = mean_changelog(df, ["sensor_id"], ["ts_s"], "temp", F.lit(0)).collect()
+    assert sorted((r.step, r.is_add) for r in steps) == [(1, True), (2, False), (2, True)]
 
 
 def test_top2_changelog_with_copies(spark):

@@ -28,22 +28,18 @@ def test_matches_sql_odd(spark, odd, query, sql):
     assert_same(query(spark, odd), sql, odd)
 
 
-def test_interval_bounds_fixture(spark):
-    # Orders and payments of a worked interval-join example.
+def test_interval_bounds(spark):
+    # Invented orders, each with one payment so many seconds after it.
     import datetime as dt
 
     from eventlens.operators.joins import interval_join
-    t = lambda ms: dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None)
-    o = spark.createDataFrame([("001", "iphone", t(1545800002000)), ("002", "mac", t(1545800003000)),
-                               ("003", "book", t(1545800004000)), ("004", "cup", t(1545800018000))],
-                              "order_no string, product string, order_time timestamp_ntz")
-    p = spark.createDataFrame([("001", "alipay", t(1545803501000)), ("002", "card", t(1545803602000)),
-                               ("003", "card", t(1545803610000)), ("004", "alipay", t(1545803611000)),
-                               ("005", "card", t(1545800018000 + 3_600_000))],
+    noon = dt.datetime(2031, 5, 6, 12)
+    gaps = {"early": -1, "at once": 0, "later": 1800, "at the end": 3600, "too late": 3601}
+    o = spark.createDataFrame([(k, "pen", noon) for k in gaps], "order_no string, product string, order_time timestamp_ntz")
+    p = spark.createDataFrame([(k, "coins", noon + dt.timedelta(seconds=s)) for k, s in gaps.items()] + [("none", "coins", noon)],
                               "order_no string, pay_type string, pay_time timestamp_ntz")
-    got = sorted(r.order_no for r in interval_join(o, p, "order_no", "order_time", "pay_time",
-                                                  "0 seconds", "1 hour").collect())
-    assert got == ["001", "002", "004"]
+    got = interval_join(o, p, "order_no", "order_time", "pay_time", "0 seconds", "1 hour").collect()
+    assert {r.order_no for r in got} == {"at once", "later", "at the end"}
 
 
 def test_pipe_file_and_text_folder(spark, sf001, workdir):

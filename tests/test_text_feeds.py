@@ -36,23 +36,22 @@ def test_line_metric_reported(spark, sf001):
     assert obs.get["lines"] == row.lines > 0
 
 
-def test_word_count_fixture(spark):
-    # Two sentences of a worked word-count example.
+def test_words_keep_case_and_marks(spark):
+    # Two invented lines.
     from eventlens.operators.tokens import tokenize
     from pyspark.sql import functions as F
-    df = spark.createDataFrame([(1, "Who's there?"), (2, "I think I hear them. Stand, ho! Who's there?")],
+    df = spark.createDataFrame([(1, "Rain, rain on the roof"), (2, "the rain sings. Rain, again")],
                                "msg_offset long, line string")
     counts = {r.word: r.n for r in tokenize(df, "line", " ", ["msg_offset"], token="word")
               .groupBy("word").agg(F.count("*").alias("n")).collect()}
-    assert counts["I"] == 2 and counts["Who's"] == 2 and counts["there?"] == 2
-    assert sorted(v for v in counts.values() if v == 1) == [1] * 5
+    assert counts == {"Rain,": 2, "rain": 2, "the": 2, "on": 1, "roof": 1, "sings.": 1, "again": 1}
 
 
-def test_label_fixture(spark):
+def test_labels_follow_the_length(spark):
     from eventlens.operators.tokens import label_by_length
-    df = spark.createDataFrame([(w,) for w in ["as", "bbb", "z123c", "qwqqqq", "qweqweeerqweqwe", ""]], "t string")
-    got = {r.t: r.label for r in label_by_length(spark, df, "t", tf.LENGTH_LABELS, "6_", "out_").collect()}
-    assert got == {"as": "2_", "bbb": "3_", "z123c": "5_", "qwqqqq": "6_", "qweqweeerqweqwe": "out_", "": "out_"}
+    df = spark.createDataFrame([("x" * n,) for n in (0, 1, 5, 6, 7)], "t string")
+    got = {len(r.t): r.label for r in label_by_length(spark, df, "t", tf.LENGTH_LABELS, "6_", "out_").collect()}
+    assert got == {0: "out_", 1: "1_", 5: "5_", 6: "6_", 7: "out_"}
 
 
 def test_punctuated_windows_fixture(spark):
