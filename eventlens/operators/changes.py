@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,18 @@ def partial_upsert(updates: DataFrame, key: str, order: str, columns: Sequence[s
         ok = valid.get(c, F.col(c).isNotNull())
         aggs.append(F.max_by(F.col(c), F.when(ok, F.col(order))).alias(c))
     return updates.groupBy(key).agg(*aggs, F.max(order).alias(f"last_{order}"))
+
+
+def distinct_changes(changes: DataFrame, key: str, version: str, arrival: str) -> DataFrame:
+    """One row for each (key, version): of replays the one that arrived first."""
+    columns = [c for c in changes.columns if c not in (key, version)]
+    first = changes.groupBy(key, version).agg(F.min_by(F.struct(*columns), arrival).alias("_row"))
+    return first.select(key, version, *[F.col(f"_row.{c}").alias(c) for c in columns])
+
+
+def validity_spans(changes: DataFrame, key: str, version: str, time: str) -> DataFrame:
+    """Adds ``valid_from``, ``valid_to`` and ``is_current`` to distinct changes. A state holds until the
+    next change of its key; the last one has no ``valid_to``. A key stands for one record and has few changes."""
+    following = F.lead(F.struct(F.col(time).alias("t"))).over(Window.partitionBy(key).orderBy(version))
+    return changes.withColumns({"valid_from": F.col(time), "_next": following}).withColumns(
+        {"valid_to": F.col("_next.t"), "is_current": F.col("_next").isNull()}).drop("_next")

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.operators.changes import partial_upsert
+from eventlens.session import scratch_path
 from eventlens.sources.messages import decode_profiles
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, stream_table
+from eventlens.streaming.common import schema_of
+from eventlens.streaming.merge import KeyedMergeStream
 
 NAME_HASH = "user_names"
 
@@ -83,37 +86,43 @@ def write_profile_names(spark: SparkSession, tables: str, client_factory, hash_n
     write_hash(profile_name_hash(spark, tables), hash_name, "field", "value", client_factory)
 
 
-USER_SCHEMA = T.StructType([
-    T.StructField("userid", T.StringType()), T.StructField("name", T.StringType()),
-    T.StructField("age", T.IntegerType()), T.StructField("last_offset", T.LongType()),
-])
+USER_SCHEMA = schema_of(
+    "userid string, name string, name_offset bigint, age int, age_offset bigint, last_offset bigint")
 QUARANTINE_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()),
                                   T.StructField("record", T.StringType())])
 
 
-def merge_profile_updates(current: DataFrame, records: DataFrame) -> DataFrame:
-    """The user table after upserting one batch of records into ``current``:
-    stored rows take part as updates at their last offset."""
+def profile_updates(records: DataFrame) -> DataFrame:
     d = decode_profiles(records).where(~F.col("malformed") & F.col("userid").isNotNull())
-    updates = d.select("userid", "name", "age", "msg_offset").unionByName(
-        current.select("userid", "name", "age", F.col("last_offset").alias("msg_offset")))
-    out = partial_upsert(updates, "userid", "msg_offset", ["name", "age"])
-    return out.select("userid", "name", "age", F.col("last_msg_offset").alias("last_offset"))
+    return d.select("userid", "name", "age", "msg_offset")
+
+
+def merge_profile_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """The user table after upserting ``updates``: stored rows take part as updates at their last offset.
+
+    Name and age keep the offset that set them, so that an older record that comes late changes neither."""
+    stored = current.select("userid", "name", "age", "name_offset", "age_offset", "last_offset")
+    new = updates.select("userid", "name", "age", F.col("msg_offset").alias("name_offset"),
+                         F.col("msg_offset").alias("age_offset"), F.col("msg_offset").alias("last_offset"))
+
+    def last(field: str):
+        at = F.when(F.col(field).isNotNull(), F.col(f"{field}_offset"))
+        return F.max_by(field, at).alias(field), F.max(at).alias(f"{field}_offset")
+
+    return new.unionByName(stored).groupBy("userid").agg(*last("name"), *last("age"), F.max("last_offset").alias("last_offset"))
 
 
 def malformed_profiles(records: DataFrame) -> DataFrame:
     return decode_profiles(records).where("malformed").select("msg_offset", "record")
 
 
-def profile_upsert_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Profile records upserted batch by batch into the user table, restart-safe."""
-    import os
+def profile_job(spark: SparkSession, root: str) -> KeyedMergeStream:
+    return KeyedMergeStream(spark, root, USER_SCHEMA, ["userid"], profile_updates, merge_profile_updates,
+                            malformed_profiles, QUARANTINE_SCHEMA)
 
-    from eventlens.session import scratch_path
-    from eventlens.sources.tables import stream_table
-    from eventlens.streaming.merge import KeyedMergeStream
 
+def profile_upsert_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Profile records upserted batch by batch into the user table, restart-safe."""
     root = scratch_path(spark, "profile-upsert")
-    job = KeyedMergeStream(spark, root, USER_SCHEMA, merge_profile_updates, malformed_profiles, QUARANTINE_SCHEMA)
-    job.start(stream_table(spark, tables, "profile_messages"), os.path.join(root, "checkpoint")).awaitTermination()
-    return job.table()
+    table = profile_job(spark, root).run(stream_table(spark, tables, "profile_messages"), f"{root}/checkpoint")
+    return table.drop("name_offset", "age_offset")

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import ms_to_timestamp
 from eventlens.operators.joins import interval_join, window_join
-from eventlens.sources.tables import read_table
+from eventlens.session import scratch_path
+from eventlens.sources.tables import read_table, stream_table
+from eventlens.streaming.common import schema_of
+from eventlens.streaming.merge import KeyedMergeStream
 
 JOIN_COLUMNS = ["order_no", "product", "order_time", "pay_type", "pay_time"]
 WINDOW_MS = 2_000
@@ -91,3 +94,45 @@ SELECT order_no, 'order' AS kind, order_time AS at, product AS detail FROM shop_
 UNION ALL
 SELECT order_no, 'payment', pay_time, pay_type FROM order_payments
 """
+
+
+DAY_COUNTS = schema_of("order_no string, day date, orders bigint, payments bigint")
+
+
+def day_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_no", "day").agg(F.sum("orders").alias("orders"), F.sum("payments").alias("payments"))
+
+
+def reconciliation_job(spark: SparkSession, root: str) -> KeyedMergeStream:
+    """Counts the rows of both streams by order number and day before they meet, so repeated rows never multiply."""
+    return KeyedMergeStream(spark, root, DAY_COUNTS, ["order_no", "day"], day_counts,
+                            lambda known, new: day_counts(known.unionByName(new)))
+
+
+def both_sides(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders and payments as rows (order_no, day, orders, payments) that count one of the two."""
+    def side(rows: DataFrame, time: str, order: int) -> DataFrame:
+        return rows.select("order_no", F.to_date(time).alias("day"), F.lit(order).cast("long").alias("orders"),
+                           F.lit(1 - order).cast("long").alias("payments"))
+
+    return side(orders, "order_time", 1).unionByName(side(payments, "pay_time", 0))
+
+
+def with_status(counts: DataFrame) -> DataFrame:
+    status = (F.when(F.col("payments") == 0, "unpaid").when(F.col("orders") == 0, "no_order").otherwise("matched"))
+    return counts.select("order_no", "day", "orders", "payments", status.alias("status"))
+
+
+def order_payment_daily_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders and payments of each order number and day, and what has no partner."""
+    root = scratch_path(spark, "reconciliation")
+    rows = both_sides(stream_table(spark, tables, "shop_orders"), stream_table(spark, tables, "order_payments"))
+    return with_status(reconciliation_job(spark, root).run(rows, f"{root}/checkpoint"))
+
+
+RECONCILIATION_SQL = """
+SELECT order_no, day, sum(o) AS orders, sum(p) AS payments,
+       CASE WHEN sum(p) = 0 THEN 'unpaid' WHEN sum(o) = 0 THEN 'no_order' ELSE 'matched' END AS status
+FROM (SELECT order_no, CAST(order_time AS DATE) AS day, 1 AS o, 0 AS p FROM shop_orders
+      UNION ALL SELECT order_no, CAST(pay_time AS DATE), 0, 1 FROM order_payments) GROUP BY 1, 2
+"""

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.joins import asof_join, dimension_join
 from eventlens.operators.lookup import StoredTable, distinct_key_lookup, ordered_lookup
-from eventlens.sources.tables import read_table, table_path
+from eventlens.operators.windows import merged_sessions, partial_sessions
+from eventlens.session import scratch_path
+from eventlens.sources.tables import read_table, stream_table, table_path
+from eventlens.streaming.common import schema_of
+from eventlens.streaming.merge import KeyedMergeStream
 
 VISIT_COLUMNS = ["visit_id", "user_name", "city_id", "ts_ms", "city_name"]
 CACHE_TTL_MS = 600_000
@@ -166,3 +170,35 @@ def visit_city_asof_join_stream(spark: SparkSession, tables: str, delay_ms: int
     job.start(facts, versions, os.path.join(root, "checkpoint")).awaitTermination()
     job.flush()
     return job.results().select(VISIT_COLUMNS)
+
+
+SESSION_GAP_MS = 1_800_000
+SESSION_SCHEMA = schema_of(
+    "user_name string, start_ms bigint, end_ms bigint, row_count bigint, items array<bigint>")
+
+
+def session_job(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -> KeyedMergeStream:
+    """Sessions by user. A late visit extends a stored session, joins two or starts one of its own."""
+    return KeyedMergeStream(spark, root, SESSION_SCHEMA, ["user_name"],
+                            lambda visits: partial_sessions(visits, "user_name", "ts_ms", gap_ms, "city_id"),
+                            lambda known, new: merged_sessions(known.unionByName(new), "user_name", gap_ms))
+
+
+def session_report(sessions: DataFrame) -> DataFrame:
+    return sessions.select("user_name", "start_ms", "end_ms", F.col("row_count").alias("visits"),
+                           F.size("items").cast("long").alias("cities"))
+
+
+def user_visit_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's visits in sessions that end after 30 minutes without one."""
+    root = scratch_path(spark, "sessions")
+    return session_report(session_job(spark, root).run(stream_table(spark, tables, "user_visits"), f"{root}/checkpoint"))
+
+
+SESSIONS_SQL = f"""
+WITH g AS (SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER w <= {SESSION_GAP_MS} THEN 0 ELSE 1 END AS begins
+           FROM user_visits WINDOW w AS (PARTITION BY user_name ORDER BY ts_ms)),
+s AS (SELECT *, sum(begins) OVER (PARTITION BY user_name ORDER BY ts_ms RANGE UNBOUNDED PRECEDING) AS n FROM g)
+SELECT user_name, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS visits, count(DISTINCT city_id) AS cities
+FROM s GROUP BY user_name, n
+"""

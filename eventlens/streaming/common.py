@@ -20,6 +20,15 @@ from pyspark.sql import types as T
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+_TYPES = {"int": T.IntegerType(), "bigint": T.LongType(), "string": T.StringType(), "double": T.DoubleType(),
+          "boolean": T.BooleanType(), "date": T.DateType(), "array<bigint>": T.ArrayType(T.LongType())}
+
+
+def schema_of(columns: str) -> T.StructType:
+    """The schema of ``name type, name type, ...``; needs no running session."""
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in (c.split() for c in columns.split(", "))])
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keyed state of transformWithState lives in RocksDB, spilling to disk."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

@@ -1,44 +1,46 @@
-"""Merging each micro-batch of changes into a keyed snapshot table.
+"""Merging each micro-batch of changes into a keyed table.
 
-The snapshot is a versioned state table: batch n reads the version of batch
-n-1, merges its changes with ``merge`` (a batch operator) and writes version
-n. A replayed batch recomputes the same version from the same inputs, so
-the table ends the same. Rejected input rows go to a quarantine output.
+``changes`` turns a micro-batch into typed rows with the table's key, ``merge``
+combines them with the stored rows of the parts they fall into. Both are batch
+operators. A replayed batch changes nothing. Rejected input rows go to a quarantine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.streaming.common import BatchOutput, VersionedState
+from eventlens.streaming.common import BatchOutput
+from eventlens.streaming.parts import PARTS, PartedTable
 
 
 class KeyedMergeStream:
-    def __init__(self, spark: SparkSession, root: str, snapshot_schema: T.StructType,
-                 merge: Callable[[DataFrame, DataFrame], DataFrame],
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
+                 changes: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame, DataFrame], DataFrame],
                  rejects: Callable[[DataFrame], DataFrame] | None = None,
-                 reject_schema: T.StructType | None = None):
+                 reject_schema: T.StructType | None = None, parts: int = PARTS):
         self.spark = spark
-        self.snapshot = VersionedState(root, "snapshot", snapshot_schema)
+        self.stored = PartedTable(root, "table", schema, keys, parts)
+        self.changes = changes
         self.merge = merge
         self.rejects = rejects
         self.reject_schema = reject_schema
         self.quarantine = BatchOutput(root, "quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if self.stored.has(self.spark, batch_id):
+            return
         if self.rejects is not None:
             self.quarantine.write(self.rejects(batch), batch_id)
-        current = self.snapshot.read_before(self.spark, batch_id)
-        self.snapshot.write(self.merge(current, batch), batch_id)
-        batch.unpersist()
+        changes = self.changes(batch).persist()
+        self.stored.merge(changes, self.merge, batch_id)
+        changes.unpersist()
 
     def table(self) -> DataFrame:
-        return self.snapshot.read_latest(self.spark)
+        return self.stored.read(self.spark)
 
     def quarantined(self) -> DataFrame:
         return self.quarantine.read(self.spark, self.reject_schema)
@@ -48,3 +50,8 @@ class KeyedMergeStream:
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
+
+    def run(self, stream: DataFrame, checkpoint: str) -> DataFrame:
+        """Takes in all that is there and returns the table."""
+        self.start(stream, checkpoint).awaitTermination()
+        return self.table()

@@ -130,13 +130,8 @@ def _deliver(paths, folder, first):
 
 def test_merge_streams_with_restart_and_replay(spark, sf001, workdir):
     from eventlens.plans import profiles, trades
-    from eventlens.streaming.merge import KeyedMergeStream
-    for table, schema, merge, rejects, qschema, sql in [
-        ("trade_binlog", trades.STATE_SCHEMA, trades.merge_trade_changes, trades.malformed_changes,
-         trades.QUARANTINE_SCHEMA, trades.CURRENT_STATE_SQL),
-        ("profile_messages", profiles.USER_SCHEMA, profiles.merge_profile_updates, profiles.malformed_profiles,
-         profiles.QUARANTINE_SCHEMA, profiles.UPSERT_SQL),
-    ]:
+    for table, start, sql in [("trade_binlog", trades.trade_state_job, trades.CURRENT_STATE_SQL),
+                              ("profile_messages", profiles.profile_job, profiles.UPSERT_SQL)]:
         base = os.path.join(workdir, table)
         files = land_slices(os.path.join(sf001, f"{table}.parquet"), "msg_offset", os.path.join(base, "staging"), 5)
         landing = os.path.join(base, "landing")
@@ -144,7 +139,7 @@ def test_merge_streams_with_restart_and_replay(spark, sf001, workdir):
         ckpt = os.path.join(root, "checkpoint")
         stream = lambda: spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(landing)
         _deliver(files[:2], landing, 1_700_000_000)
-        job = KeyedMergeStream(spark, root, schema, merge, rejects, qschema)
+        job = start(spark, root)
         job.start(stream(), ckpt).awaitTermination()
         # Replaying an already merged batch leaves the table unchanged.
         before = sorted(tuple(r) for r in job.table().collect())
@@ -152,9 +147,12 @@ def test_merge_streams_with_restart_and_replay(spark, sf001, workdir):
         job.process(replay, 1)
         assert sorted(tuple(r) for r in job.table().collect()) == before
         _deliver(files[2:], landing, 1_700_000_100)
-        job = KeyedMergeStream(spark, root, schema, merge, rejects, qschema)
+        job = start(spark, root)
         job.start(stream(), ckpt).awaitTermination()
-        assert_same(job.table(), sql, sf001)
+        table = job.table()
+        if "deleted" in table.columns:
+            table = table.where("NOT deleted")
+        assert_same(table.drop("deleted", "name_offset", "age_offset"), sql, sf001)
 
 
 def test_resumable_word_count_with_restart(spark, sf001, workdir):
