@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import ms_to_timestamp, window_start_ms
 from eventlens.operators.patterns import sequence_outcomes, split_outcomes
 from eventlens.operators.quality import classify, first_copy, split_valid
-from eventlens.operators.scan import Running, global_running
+from eventlens.operators.scan import Running, global_running, offset_span
 from eventlens.sources.tables import read_table
 
 VALID_STATUSES = ("create", "pay", "cancel")
@@ -208,3 +208,80 @@ def order_pay_outcomes_stream(spark: SparkSession, tables: str) -> DataFrame:
     job.start(stream_table(spark, tables, "order_events"), os.path.join(root, "checkpoint")).awaitTermination()
     job.flush()
     return job.results()
+
+
+def refunds_due(events: DataFrame) -> DataFrame:
+    """The pays to give back, with the first reason that holds. An order has few events, so they meet in one task."""
+    order = Window.partitionBy("order_id")
+    before = order.orderBy("ts_ms", "seq").rowsBetween(Window.unboundedPreceding, -1)
+
+    def came_before(status: str) -> Column:
+        return F.coalesce(F.max(F.col("status") == status).over(before), F.lit(False))
+
+    created = F.min(F.when(F.col("status") == "create", F.col("ts_ms"))).over(order)
+    reason = (F.when(came_before("cancel"), "cancelled").when(came_before("pay"), "already_paid")
+              .when(created.isNull() | (created > F.col("ts_ms")), "no_create"))
+    return (events.withColumn("reason", reason).where((F.col("status") == "pay") & F.col("reason").isNotNull())
+            .select("seq", "order_id", "event_id", "ts_ms", "reason"))
+
+
+def order_refunds_due(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments on orders that were cancelled, paid already or never created."""
+    valid, _ = split_valid(validate_order_events(order_events_dedup(spark, tables)))
+    return refunds_due(valid)
+
+
+def backlog_by_hour(events: DataFrame) -> DataFrame:
+    """Opened, closed and open orders of each hour, and the most that were open at once.
+
+    Openings and closings of one millisecond are added up first; a running sum over ranges of time gives the level."""
+    ts, status = F.col("ts_ms"), F.col("status")
+    opening = F.min(F.when(status == "create", ts)).over(Window.partitionBy("order_id"))
+    orders = (events.withColumn("opening", opening).where("opening IS NOT NULL").groupBy("order_id").agg(
+        F.first("opening").alias("opening"),
+        F.min(F.when((status != "create") & (ts >= F.col("opening")), ts)).alias("closing")))
+    steps = orders.select(F.explode(F.array(
+        F.struct(F.col("opening").alias("ts_ms"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.col("closing").alias("ts_ms"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))).alias("s")).select("s.*")
+    steps = (steps.where("ts_ms IS NOT NULL").groupBy("ts_ms").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+             .withColumn("change", F.col("opened") - F.col("closed")))
+    level = global_running(steps, "ts_ms", [Running("open", "sum", "change")], span=offset_span(events, "ts_ms"))
+    hour = window_start_ms("ts_ms", HOUR_MS)
+    # What was open before a step was open in this hour too, unless the hour begins with the step.
+    most = F.greatest("open", F.when(ts > hour, F.col("open") - F.col("change")))
+    return level.groupBy(ms_to_timestamp(hour).alias("window_start")).agg(
+        F.sum("opened").alias("opened"), F.sum("closed").alias("closed"),
+        F.max_by("open", "ts_ms").cast("long").alias("open_at_end"), F.max(most).cast("long").alias("peak_open"))
+
+
+def order_backlog_hourly(spark: SparkSession, tables: str) -> DataFrame:
+    """How many unpaid orders are open from hour to hour."""
+    valid, _ = split_valid(validate_order_events(read_table(spark, tables, "order_events")))
+    return backlog_by_hour(valid)
+
+
+_VALID = "status IN ('create', 'pay', 'cancel') AND ts_ms > 0"
+
+REFUNDS_SQL = f"""
+WITH e AS (SELECT min(seq) AS seq, order_id, status, event_id, ts_ms FROM order_events WHERE {_VALID}
+           GROUP BY order_id, status, event_id, ts_ms)
+, f AS (SELECT order_id, min((ts_ms, seq)) FILTER (status = 'cancel') AS cancel, min((ts_ms, seq)) FILTER (status = 'pay') AS pay,
+             min(ts_ms) FILTER (status = 'create') AS created FROM e GROUP BY order_id)
+SELECT seq, order_id, event_id, ts_ms, reason FROM (
+  SELECT e.*, CASE WHEN cancel < (ts_ms, seq) THEN 'cancelled' WHEN pay < (ts_ms, seq) THEN 'already_paid'
+                   WHEN created IS NULL OR created > ts_ms THEN 'no_create' END AS reason
+  FROM e JOIN f USING (order_id) WHERE status = 'pay') WHERE reason IS NOT NULL
+"""
+
+BACKLOG_SQL = f"""
+WITH v AS (SELECT * FROM order_events WHERE {_VALID}),
+o AS (SELECT order_id, min(ts_ms) AS opening FROM v WHERE status = 'create' GROUP BY order_id),
+c AS (SELECT o.order_id, opening, min(v.ts_ms) AS closing
+      FROM o LEFT JOIN v ON v.order_id = o.order_id AND v.status <> 'create' AND v.ts_ms >= opening GROUP BY 1, 2),
+s AS (SELECT opening AS t, 1 AS up, 0 AS down FROM c UNION ALL SELECT closing, 0, 1 FROM c WHERE closing IS NOT NULL),
+m AS (SELECT t, sum(up) AS up, sum(down) AS down FROM s GROUP BY t),
+l AS (SELECT *, sum(up - down) OVER (ORDER BY t) AS level, t // 3600000 AS hour FROM m)
+SELECT make_timestamp(hour * 3600000000) AS window_start, sum(up) AS opened, sum(down) AS closed, arg_max(level, t) AS open_at_end,
+       max(greatest(level, CASE WHEN t > hour * 3600000 THEN level - up + down ELSE level END)) AS peak_open
+FROM l GROUP BY hour
+"""

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import scaled_hash_code_vectorized, split_fields, utf16_length
+from eventlens.operators.accumulators import MiddleMean, Quartiles, accumulate
 from eventlens.operators.aggregates import (mean_changelog, pad_top2, top2_changelog,
                                             top_n)
+from eventlens.operators.scan import next_row
 from eventlens.operators.timers import debounced_count
 from eventlens.sources.tables import read_table
+from eventlens.streaming.common import schema_of
 
 HOUR_S = 3600
 ORDER = ["ts_s", "temp"]
@@ -204,3 +207,61 @@ SELECT sensor_id, ts_s, temp,
                                  2147483647.0), -2147483648.0)) AS INTEGER) AS hash_code
 FROM h
 """
+
+
+def sensor_quartiles(spark: SparkSession, tables: str) -> DataFrame:
+    """The quartiles of each sensor's temperatures, one row each."""
+    return accumulate(_readings(spark, tables), ["sensor_id"], ["temp"], Quartiles(), schema_of("quartile int, temp double"))
+
+
+def sensor_middle_mean(spark: SparkSession, tables: str) -> DataFrame:
+    """The mean of the middle half of each sensor's temperatures, which faulty values do not move."""
+    return accumulate(_readings(spark, tables), ["sensor_id"], ["temp"], MiddleMean(), schema_of("middle_mean double"))
+
+
+LONGEST_HOLD_S = 86_400
+
+
+def hourly_levels(readings: DataFrame) -> DataFrame:
+    """Time-weighted mean per hour; a temperature holds until the next reading, a day at most.
+
+    Of readings in one second the highest counts. Each reading gives at most 25 rows, one for each hour it touches."""
+    highest = readings.where("temp IS NOT NULL").groupBy("sensor_id", "ts_s").agg(F.max("temp").alias("temp"))
+    spans = next_row(highest, ["sensor_id"], ["ts_s"], _time_bucket(), ["ts_s"]).select(
+        "sensor_id", "temp", "ts_s", F.when(F.col("next").isNotNull(), F.least("next.ts_s", F.col("ts_s") + LONGEST_HOLD_S)).alias("end_s"))
+    hour = lambda c: F.floor(c / HOUR_S).cast("long")
+    cut = (spans.where("end_s > ts_s")
+           .withColumn("hour", F.explode(F.sequence(hour(F.col("ts_s")), hour(F.col("end_s") - 1))))
+           .withColumn("held", F.least(F.col("end_s"), (F.col("hour") + 1) * HOUR_S)
+                       - F.greatest(F.col("ts_s"), F.col("hour") * HOUR_S)))
+    weighted = F.sum(F.col("temp").cast("decimal(18,6)") * F.col("held").cast("decimal(5,0)"))
+    return cut.groupBy("sensor_id", F.timestamp_seconds(F.col("hour") * HOUR_S).alias("window_start")).agg(
+        F.sum("held").alias("covered_s"), (weighted.cast("double") / F.sum("held")).alias("avg_temp"))
+
+
+def sensor_hourly_levels(spark: SparkSession, tables: str) -> DataFrame:
+    """An hourly temperature series of each sensor without gaps between its readings."""
+    return hourly_levels(_readings(spark, tables))
+
+
+QUARTILES_SQL = """
+SELECT sensor_id, q AS quartile, quantile_disc(temp, [0.25, 0.5, 0.75])[q] AS temp
+FROM sensor_readings, (SELECT unnest([1, 2, 3]) AS q) WHERE temp IS NOT NULL GROUP BY sensor_id, q
+"""
+
+MIDDLE_MEAN_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY temp) AS i, count(*) OVER (PARTITION BY sensor_id) AS n
+           FROM sensor_readings WHERE temp IS NOT NULL)
+SELECT sensor_id, avg(temp) AS middle_mean FROM r WHERE i > n // 4 AND i <= n - n // 4 GROUP BY sensor_id
+"""
+
+HOURLY_LEVELS_SQL = f"""
+WITH r AS (SELECT sensor_id, ts_s, max(temp) AS temp FROM sensor_readings WHERE temp IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT *, least(lead(ts_s) OVER (PARTITION BY sensor_id ORDER BY ts_s), ts_s + {LONGEST_HOLD_S}) AS end_s,
+             lead(ts_s) OVER (PARTITION BY sensor_id ORDER BY ts_s) IS NULL AS last FROM r),
+h AS (SELECT *, unnest(range(ts_s // 3600, (end_s - 1) // 3600 + 1)) AS hour FROM s WHERE NOT last),
+p AS (SELECT *, least(end_s, hour * 3600 + 3600) - greatest(ts_s, hour * 3600) AS held FROM h)
+SELECT sensor_id, make_timestamp(hour * 3600000000) AS window_start, CAST(sum(held) AS BIGINT) AS covered_s,
+       sum(temp * held) / sum(held) AS avg_temp
+FROM p GROUP BY sensor_id, hour
+"""
