@@ -26,7 +26,7 @@ from eventlens.session import ship_package
 class StoredTable:
     """A client that looks keys up in a stored Parquet table, a file or a folder of files.
 
-    Each request reads the row groups that can hold its key, so the table passes
+    A request reads the row groups that can hold one of its keys, so the table passes
     through neither the driver nor a worker's memory. ``path`` must be open to the
     workers: a shared folder, or an address that Arrow can read (s3, gs, hdfs).
     """
@@ -36,16 +36,17 @@ class StoredTable:
         self._rows = pa_dataset.dataset(at, filesystem=store, format="parquet")
         self._key, self._value = key, value
 
-    def get(self, key):
-        found = self._rows.to_table(columns=[self._value], filter=pa_dataset.field(self._key) == key,
+    def get_many(self, keys: list) -> dict:
+        """The values of the keys that the table has; of repeated rows the first."""
+        found = self._rows.to_table(columns=[self._key, self._value], filter=pa_dataset.field(self._key).isin(keys),
                                     use_threads=False)
-        return found.column(0)[0].as_py() if len(found) else None
+        return dict(zip(*(c.to_pylist()[::-1] for c in found.columns)))
 
     def close(self) -> None:
         pass
 
 
-def _lookup_batch(client, keys: list, pool: cf.ThreadPoolExecutor, capacity: int, timeout_s: float,
+def _lookup_batch(request: Callable, keys: list, pool: cf.ThreadPoolExecutor, capacity: int, timeout_s: float,
                   on_timeout, ordered: bool):
     """Look ``keys`` up with at most ``capacity`` requests in flight; each
     request has ``timeout_s`` from the moment a worker starts it. Returns the
@@ -59,7 +60,7 @@ def _lookup_batch(client, keys: list, pool: cf.ThreadPoolExecutor, capacity: int
 
     def call(i, k):
         started[i] = time.monotonic()
-        return client.get(k)
+        return request(k)
 
     def settle(fut: cf.Future) -> None:
         i = inflight.pop(fut)
@@ -95,11 +96,29 @@ def _lookup_batch(client, keys: list, pool: cf.ThreadPoolExecutor, capacity: int
     return (list(range(len(keys))) if ordered else done_order), values, timed_out
 
 
+def _lookup_groups(client, keys: list, size: int, pool: cf.ThreadPoolExecutor, capacity: int, timeout_s: float,
+                   on_timeout, ordered: bool):
+    """`_lookup_batch` for a client whose ``get_many`` answers up to ``size`` keys at once with a dict."""
+    known = [k for k in keys if k is not None]
+    groups = [known[i:i + size] for i in range(0, len(known), size)]
+    turn, answers, late = _lookup_batch(client.get_many, groups, pool, capacity, timeout_s, {}, ordered)
+    place = {k: i for i, k in enumerate(keys)}
+    order = [place[k] for g in turn for k in groups[g]] + [i for i, k in enumerate(keys) if k is None]
+    values, timed_out = [None] * len(keys), [False] * len(keys)
+    for group, answer, is_late in zip(groups, answers, late):
+        for k in group:
+            values[place[k]] = on_timeout if is_late else answer.get(k)
+            timed_out[place[k]] = is_late
+    return (list(range(len(keys))) if ordered else order), values, timed_out
+
+
 def async_lookup(df: DataFrame, key: str, out: str, client_factory: Callable[[], object],
                  out_type: T.DataType = T.StringType(), capacity: int = 10,
                  timeout_s: float = 40.0, on_timeout=None, ordered: bool = True,
-                 observation: Observation | None = None, fail_on_timeout: bool = False) -> DataFrame:
-    """Add ``out`` = ``client.get(key)`` for every row.
+                 observation: Observation | None = None, fail_on_timeout: bool = False,
+                 keys_per_request: int = 10_000) -> DataFrame:
+    """Add ``out`` = ``client.get(key)`` for every row. A client that has ``get_many`` instead gets
+    the distinct keys of a batch together, up to ``keys_per_request`` at a time.
 
     Rows keep their order within a partition when ``ordered``; otherwise each
     batch is emitted in completion order. Timeouts give ``on_timeout``; the workers
@@ -124,8 +143,12 @@ def async_lookup(df: DataFrame, key: str, out: str, client_factory: Callable[[],
                 for pdf in batches:
                     keys = key_list(pdf[key])
                     distinct = list(dict.fromkeys(keys))
-                    order, values, flags = _lookup_batch(client, distinct, pool, capacity,
-                                                         timeout_s, on_timeout, ordered)
+                    if hasattr(client, "get_many"):
+                        order, values, flags = _lookup_groups(client, distinct, keys_per_request, pool, capacity,
+                                                              timeout_s, on_timeout, ordered)
+                    else:
+                        order, values, flags = _lookup_batch(client.get, distinct, pool, capacity,
+                                                             timeout_s, on_timeout, ordered)
                     if any(flags):
                         late = f"{sum(flags)} lookups took longer than {timeout_s} s"
                         if fail_on_timeout:

@@ -79,23 +79,14 @@ def batch_paths(spark: SparkSession, folder: str) -> dict[int, str]:
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType,
                  with_batch_id: bool = False, before: int | None = None) -> DataFrame:
-    """Union of one complete attempt per batch id (optionally only ids < before)."""
-    fields = list(schema.fields) + ([T.StructField("batch_id", T.LongType())] if with_batch_id else [])
-    out_schema = T.StructType(fields)
-    frames = []
-    for bid, path in sorted(batch_paths(spark, folder).items()):
-        if before is not None and bid >= before:
-            continue
-        df = spark.read.schema(schema).parquet(path)
-        if with_batch_id:
-            df = df.withColumn("batch_id", F.lit(bid).cast("long"))
-        frames.append(df)
-    if not frames:
-        return spark.createDataFrame([], out_schema)
-    result = frames[0]
-    for f in frames[1:]:
-        result = result.unionByName(f)
-    return result
+    """One complete attempt per batch id (optionally only ids < before), read in one go."""
+    paths = [path for bid, path in sorted(batch_paths(spark, folder).items()) if before is None or bid < before]
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    if not with_batch_id:
+        return rows
+    if not paths:
+        return rows.withColumn("batch_id", F.lit(None).cast("long"))
+    return rows.withColumn("batch_id", F.regexp_extract("_metadata.file_path", r"/batch_id=(\d+)/", 1).cast("long"))
 
 
 class BatchOutput:
