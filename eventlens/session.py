@@ -66,7 +66,8 @@ _shipped: set[str] = set()
 
 # Modules whose functions and classes run inside Python workers.
 WORKER_MODULES = ("eventlens.operators.lookup", "eventlens.functions.text",
-                  "eventlens.streaming.keyed", "eventlens.sinks.kv")
+                  "eventlens.operators.accumulators", "eventlens.streaming.keyed",
+                  "eventlens.streaming.timers", "eventlens.sinks.kv")
 
 
 def ship_package(spark: SparkSession) -> None:
