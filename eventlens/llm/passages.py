@@ -1,12 +1,10 @@
-"""Passages that repeat earlier text, by relative Lempel-Ziv parsing.
+"""Passages that repeat earlier text, found at anchors that equal windows share.
 
 All texts together are the reference. It is indexed at anchors: of the thirteen
 8-word phrases in a window of 20 words, the one with the least hash. Equal windows
-have equal anchors, so only texts that share an anchor can share a window. Texts
-are then parsed into factors. Where the whole surroundings of an anchor, as far as
-its windows reach, stand at an earlier place too, they are one factor and need no
-closer look. At factor boundaries, where surroundings differ, the single windows
-are looked up in the index. Windows found at an earlier place are duplicate spans.
+have equal anchors, so only texts that share an anchor can share a window. Where the whole surroundings of an anchor, as far as
+its windows reach, stand at an earlier place too, they need no closer look. Where surroundings differ, the single windows
+are looked up in the index. Windows found at an earlier place are duplicate spans. A text may hold up to 67 million words.
 """
 
 from __future__ import annotations

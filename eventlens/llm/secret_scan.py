@@ -3,8 +3,8 @@
 Three patterns find assignments of credentials, cloud access keys and long
 hexadecimal strings. Their values teach a first-order Markov model what random
 strings look like; long words without digits teach another what ordinary
-identifiers look like. Any other long run of key characters that the first
-model explains better, by the log-likelihood ratio, is reported as well. All of
+identifiers look like. Any other long run of key characters with both a digit and a
+letter that the first model explains better, by the log-likelihood ratio, is reported as well. All of
 it runs on built-in functions; the models shrink to one table of 128 x 128
 numbers.
 """
