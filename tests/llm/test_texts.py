@@ -10,6 +10,7 @@ import pytest
 
 from eventlens.llm import boosting, line_copies, near_copies, passages, quality
 from eventlens.llm.components import components
+from eventlens.llm.words import mix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Invented rows: null and empty texts, repeated rows, a missing id, a text of white space only.
@@ -75,13 +76,51 @@ def test_edit_distance_and_shared_keys():
         for _ in range(rng.randint(0, 4)):
             at = rng.randrange(len(b))
             b[at:at + rng.randint(0, 1)] = bytes(rng.choices(b"abc", k=rng.randint(0, 1)))
-        b, limit = bytes(b) or b"a", rng.randint(1, 3)
-        near = distance(a, b) <= limit
-        assert line_copies.within(a, b, limit) == near
-        if near:
-            hashes = line_copies.line_hashes(np.frombuffer(a + b, np.uint8), np.array([0, len(a)]),
-                                             np.array([len(a), len(a) + len(b)]), limit)
-            assert set(hashes[0, 3:]) & set(hashes[1, 3:])
+        b, limit = bytes(b) or b"a", rng.randint(1, 2)
+        close = distance(a, b) <= limit
+        assert line_copies.within(a, b, limit) == line_copies.within(list(a), list(b), limit) == close
+        if close:
+            keys = line_copies.segment_keys(mix(np.frombuffer(a + b, np.uint8).astype(np.uint64)), np.array([0, len(a)]),
+                                            np.array([len(a), len(a) + len(b)]), lambda n: np.full(len(n), limit),
+                                            np.zeros(2, np.uint64))
+            assert set(keys[0]) & set(keys[1]) - {0}
+
+
+def test_near_lines_match_every_pair_compared(spark):
+    # Invented lines of 1 to 60 words with changed, added and lost words, letters and digits.
+    rng = random.Random(11)
+    lines = []
+    for _ in range(60):
+        base = [rng.choice(["é", "w", "x"]) + "abcdefgh"[rng.randrange(8)] * rng.randint(1, 9) for _ in range(rng.choice([1, 3, 5, 6, 7, 12, 39, 41, 60]))]
+        if len(base) < 6:
+            base[0] = "語" * 12 + base[0]
+        for _ in range(5):
+            words = list(base)
+            for _ in range(rng.randint(0, 3)):
+                at = rng.randrange(len(words) + 1)
+                words[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"], [f"n{rng.randrange(3)}"], [" "]])
+            lines.append((" ".join(words) + rng.choice(["", "", "s"])).strip() or "none")
+    lines = [lines[i] for i in rng.sample(range(len(lines)), len(lines))]
+
+    def close(a, b):
+        one, two = a.split(), b.split()
+        if re.sub("[^0-9]", "", a) != re.sub("[^0-9]", "", b):
+            return False
+        if max(len(one), len(two)) < 6:
+            a, b = a.encode(), b.encode()
+            return a == b or min(len(a), len(b)) >= 30 and distance(a, b) <= 1
+        least = min(len(one), len(two))
+        return a == b or least >= 6 and distance(one, two) <= (1 if least < 40 else 2)
+
+    least = list(range(len(lines)))
+    links = [(i, j) for i in range(len(lines)) for j in range(i) if close(lines[i], lines[j])]
+    for _ in lines:
+        for i, j in links:
+            least[i] = least[j] = min(least[i], least[j])
+    docs = frame(spark, list(enumerate(lines)))
+    found = {r.id for r in line_copies.repeated_lines(docs).collect() if r.repeated}
+    assert found == {i for i, first in enumerate(least) if first < i}
+    assert len(found) > 80
 
 
 def test_repeated_lines_and_whole_copies(spark):
