@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.operators.accumulators import MiddleMean, Quartiles, ValueCounts, accumulate
+from eventlens.operators.accumulators import Accumulator, MiddleMean, Quartiles, ValueCounts, accumulate
 from eventlens.operators.conform import conform
 from eventlens.plans import orders, sensors, trades
 from eventlens.streaming.common import schema_of
@@ -98,6 +98,27 @@ def test_user_aggregates_split_a_hot_group(spark):
     assert accumulate(df.limit(0), ["k"], ["v"], Spread(), schema_of("which string, value double")).count() == 0
 
 
+class Calls(Accumulator):
+    """How often a group's rows were handed over."""
+
+    def start(self):
+        return 0
+
+    def accumulate(self, state, rows):
+        return state + 1
+
+    def merge(self, state, other):
+        return state + other
+
+    def emit(self, state):
+        return [(state,)]
+
+
+def test_a_task_hands_over_the_rows_of_a_group_together(spark):
+    rows = spark.range(0, 45_000, 1, 1).selectExpr("id % 3 AS k", "id AS v")
+    assert {tuple(r) for r in accumulate(rows, ["k"], ["v"], Calls(), schema_of("calls bigint")).collect()} == {(0, 1), (1, 1), (2, 1)}
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 4, 9])
 def test_quartiles_and_middle_mean_of_few_values(n):
     values = [float(v * v) for v in range(n)]
