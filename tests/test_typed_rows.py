@@ -119,6 +119,14 @@ def test_a_task_hands_over_the_rows_of_a_group_together(spark):
     assert {tuple(r) for r in accumulate(rows, ["k"], ["v"], Calls(), schema_of("calls bigint")).collect()} == {(0, 1), (1, 1), (2, 1)}
 
 
+def test_value_counts_grow_in_place():
+    state = ValueCounts().start()
+    more = ValueCounts().accumulate(ValueCounts().start(), pd.DataFrame({"v": [2.0, None]}))
+    assert ValueCounts().accumulate(state, pd.DataFrame({"v": [1.0, 2.0, None]})) is state
+    assert ValueCounts().merge(state, more) is state
+    assert state == {1.0: 1, 2.0: 2}
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 4, 9])
 def test_quartiles_and_middle_mean_of_few_values(n):
     values = [float(v * v) for v in range(n)]
