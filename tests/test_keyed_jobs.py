@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from eventlens.operators.windows import merged_sessions, partial_sessions
@@ -11,7 +12,7 @@ from eventlens.sources.tables import TABLE_SCHEMAS
 from eventlens.streaming.board import LeaderBoardStream, board_changes
 from eventlens.streaming.common import schema_of
 from eventlens.streaming.parts import PartedTable
-from eventlens.streaming.timers import settled
+from eventlens.streaming.timers import SettledChanges, settled
 from tests.landing import land_slices
 from tests.oracle import assert_same
 
@@ -83,6 +84,35 @@ def test_changes_are_settled_in_order():
     assert settled({}, 4, 600, 10_000) == ([], [], 4)
 
 
+class CountedState:
+    """Stands in for a key's state and counts how often it is read or written."""
+
+    def __init__(self):
+        self.value, self.uses, self.timers = None, 0, []
+
+    def getValueState(self, name, schema):
+        return self
+
+    def registerTimer(self, timer):
+        self.timers.append(timer)
+
+    def get(self):
+        self.uses += 1
+        return self.value
+
+    def update(self, value):
+        self.uses += 1
+        self.value = value
+
+
+def test_many_changes_of_a_trade_cost_one_read_and_one_write():
+    state, job = CountedState(), SettledChanges("Id", 600)
+    job.init(state)
+    changes = [Row(version=v, time_s=v, payload="made up") for v in [*range(50, 0, -1), 7]]
+    assert list(job.handleInputRows((1,), iter(changes), None)) == []
+    assert state.uses == 2 and state.timers == [602_000]
+
+
 def test_leader_board_over_batches(spark, odd, workdir):
     feed = Feed(spark, odd, "text_lines", "ingest_ts", workdir)
     root = os.path.join(workdir, "job")
