@@ -26,6 +26,9 @@ from pyspark.sql.window import Window
 
 BUCKET = "_bucket"
 
+# Rows that one task groups or scans at a time. A task then needs the same memory however long the table is.
+ROWS_PER_TASK = 500_000
+
 # Upper bound on the number of buckets of an unkeyed scan. The carry table of
 # such a scan has at most this many rows, so broadcasting it is safe.
 MAX_GLOBAL_BUCKETS = 1 << 16
@@ -113,6 +116,11 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.coalesce(local, carry)
 
 
+def tasks_for(df: DataFrame) -> int:
+    """Into how many tasks to deal the rows of ``df``; counts them, which costs little for a plain table."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+
+
 def offset_span(df: DataFrame, order_col: str) -> tuple[int | None, int | None]:
     """(min, max) of one column: a scan of that column alone."""
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
@@ -138,7 +146,7 @@ def global_bucket_width(df: DataFrame, order_col: str,
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                        bucket: Column, specs: Sequence[Running],
                        include_current: bool = True,
-                       broadcast_carry: bool = False) -> DataFrame:
+                       broadcast_carry: bool = False, tasks: int | None = None) -> DataFrame:
     """Add one column per ``Running`` spec, computed in scan order per key.
 
     ``bucket`` must not decrease along ``order`` within a key. With
@@ -146,10 +154,13 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     it the aggregate covers strictly earlier rows (NULL or 0 for the first).
     ``broadcast_carry`` may be set only when the number of (key, bucket) pairs
     has a known small bound, as for an unkeyed scan with a capped bucket count.
+    ``tasks`` is how many tasks share the buckets, by default as many as other shuffles have.
     """
     keys = list(keys)
     order = list(order)
     d = df.withColumn(BUCKET, bucket)
+    if tasks:
+        d = d.repartition(tasks, *keys, BUCKET)
     summary = d.groupBy(*keys, BUCKET).agg(
         *[_bucket_summary(s, order).alias(f"_sum_{s.name}") for s in specs])
     by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.scan import Running, running_aggregates
+from eventlens.operators.scan import Running, running_aggregates, tasks_for
 
 HOUR_MS = 3_600_000
 
@@ -39,8 +39,11 @@ def debounced_count(df: DataFrame, key: str, time_ms: str, delay_ms: int, quiet_
     """Every row sets a timer at time + ``delay_ms`` (one per distinct time).
     A timer at T emits the key's count of rows at or before T when the latest
     of those rows is at least ``quiet_ms`` before T. Columns: key, timer_ms,
-    row_count."""
-    per_time = df.groupBy(key, time_ms).agg(F.count(F.lit(1)).alias("_c"))
+    row_count.
+
+    Times hardly repeat, so rows are dealt to enough tasks before they are counted."""
+    tasks = tasks_for(df)
+    per_time = df.repartition(tasks, key, time_ms).groupBy(key, time_ms).agg(F.count(F.lit(1)).alias("_c"))
     # Each distinct time yields its data row and its timer row in one pass.
     both = F.array(
         F.struct(F.col(time_ms).alias("_t"), F.lit(0).alias("_kind"), F.col("_c").alias("_c")),
@@ -50,6 +53,6 @@ def debounced_count(df: DataFrame, key: str, time_ms: str, delay_ms: int, quiet_
     scanned = running_aggregates(merged, [key], ["_t", "_kind"], _time_bucket("_t", bucket_ms), [
         Running("row_count", "sum", "_c"),
         Running("_last", "last", F.when(F.col("_kind") == 0, F.col("_t"))),
-    ])
+    ], tasks=2 * tasks)
     return (scanned.where((F.col("_kind") == 1) & (F.col("_t") >= F.col("_last") + F.lit(quiet_ms)))
             .select(key, F.col("_t").alias("timer_ms"), F.col("row_count").cast("long").alias("row_count")))
