@@ -14,7 +14,7 @@ from eventlens.functions.text import scaled_hash_code_vectorized, split_fields,
 from eventlens.operators.accumulators import MiddleMean, Quartiles, accumulate
 from eventlens.operators.aggregates import (mean_changelog, pad_top2, top2_changelog,
                                             top_n)
-from eventlens.operators.scan import next_row
+from eventlens.operators.scan import next_row, tasks_for
 from eventlens.operators.timers import debounced_count
 from eventlens.sources.tables import read_table
 from eventlens.streaming.common import schema_of
@@ -76,9 +76,12 @@ def _window(size_s: int):
 
 
 def sensor_tumble_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Readings per sensor and 10-second tumbling window."""
+    """Readings per sensor and 10-second tumbling window.
+
+    There are nearly as many windows as readings, so the readings are dealt to enough tasks first."""
     r = _readings(spark, tables)
-    return (r.groupBy("sensor_id", _window(10).alias("_ws")).agg(F.count(F.lit(1)).alias("row_count"))
+    dealt = r.select("sensor_id", _window(10).alias("_ws")).repartition(tasks_for(r), "sensor_id", "_ws")
+    return (dealt.groupBy("sensor_id", "_ws").agg(F.count(F.lit(1)).alias("row_count"))
             .select("sensor_id", F.timestamp_seconds("_ws").alias("window_start"),
                     F.timestamp_seconds(F.col("_ws") + 10).alias("window_end"), "row_count"))
 

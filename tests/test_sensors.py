@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import java_string_hash, scaled_hash_code, split_fields, utf16_length
+from eventlens.operators import scan
 from eventlens.plans import sensors
 from tests.oracle import assert_same
 
@@ -29,6 +30,15 @@ def test_matches_sql_odd(spark, odd, query, sql):
     assert_same(query(spark, odd), sql, odd)
 
 
+@pytest.mark.parametrize("query,share", [(sensors.sensor_tumble_count, 1), (sensors.sensor_debounced_count, 2)],
+                         ids=["tumble_count", "debounced_count"])
+def test_longer_tables_get_more_tasks(spark, workdir, monkeypatch, query, share):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 200)
+    spark.range(6100).selectExpr("concat('s', id % 5) AS sensor_id", "id * 7 AS ts_s", "CAST(id AS double) AS temp").write.parquet(
+        f"{workdir}/sensor_readings.parquet")
+    assert query(spark, workdir).rdd.getNumPartitions() == share * 31
+
+
 def jvm_hash(s: str) -> int:
     """Brute-force String.hashCode over UTF-16 code units."""
     h = 0
