@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from eventlens.llm.components import components
 from eventlens.llm.near_copies import alike, document_id
@@ -224,9 +225,11 @@ def _groups(lines: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("parity", "flips", *_KEYS)))
     keyed = distinct.select("hash", "copies", "parity", "flips", F.explode(F.array_distinct(F.array(*_KEYS))).alias("key")).where(
         "key IS NOT NULL")
-    shared = keyed.groupBy("key").agg(
-        F.count("*").alias("n"), F.max(F.struct("copies", "hash", "parity", "flips")).alias("c")).where("n > 1")
-    return keyed.join(shared, "key").select(
+    # A window shuffles the keys once; a join with their counts would write them all twice.
+    of_key = Window.partitionBy("key")
+    shared = keyed.select("key", "hash", "parity", "flips", F.count("*").over(of_key).alias("n"),
+                          F.max(F.struct("copies", "hash", "parity", "flips")).over(of_key).alias("c")).where("n > 1")
+    return shared.select(
         "key", "hash", "parity", "flips", F.col("c.hash").alias("centre"),
         _similar("parity", "flips", "c.parity", "c.flips").alias("similar"))
 
